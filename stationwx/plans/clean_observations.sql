@@ -1,31 +1,6 @@
--- Clean observations: left join to the catalog, temperatures in degrees, Tukey
--- fences from exact discrete quartiles, three-sigma fences over the survivors,
--- rows without precipitation dropped, elevation rounded half away from zero.
--- {catalog} is replaced by the station catalog statement.
-WITH cat AS ({catalog}),
-j AS (
-  SELECT o.ID, o.DATE, o.TMAX / 10 AS temp_max, o.TMIN / 10 AS temp_min,
-         o.PRCP AS Precipitation, o.Latitude, o.Longitude, o.Elevation, c.name AS Location
-  FROM observations o LEFT JOIN cat c ON o.ID = c.station_id
-),
-q AS (
-  SELECT quantile_disc(temp_max, 0.25) AS a1, quantile_disc(temp_max, 0.75) AS a3,
-         quantile_disc(temp_min, 0.25) AS b1, quantile_disc(temp_min, 0.75) AS b3
-  FROM j
-),
-s AS (
-  SELECT j.* FROM j, q
-  WHERE j.temp_max BETWEEN a1 - 1.5 * (a3 - a1) AND a3 + 1.5 * (a3 - a1)
-    AND j.temp_min BETWEEN b1 - 1.5 * (b3 - b1) AND b3 + 1.5 * (b3 - b1)
-),
-m AS (
-  SELECT avg(temp_max) AS ma, coalesce(stddev_samp(temp_max), 0) AS sa,
-         avg(temp_min) AS mb, coalesce(stddev_samp(temp_min), 0) AS sb
-  FROM s
-)
+-- Clean observations: outlier-free joined rows with precipitation, elevation
+-- rounded half away from zero.
 SELECT ID, DATE, temp_max, temp_min, Precipitation, Latitude, Longitude,
        CAST(round(Elevation) AS BIGINT) AS Elevation, Location
-FROM s, m
-WHERE temp_max BETWEEN ma - 3 * sa AND ma + 3 * sa
-  AND temp_min BETWEEN mb - 3 * sb AND mb + 3 * sb
-  AND Precipitation IS NOT NULL
+FROM ({remove_outliers})
+WHERE Precipitation IS NOT NULL

@@ -1,18 +1,36 @@
-"""SQL statements of what the cleaning and catalog queries return, for DuckDB.
+"""SQL statements of what the queries return, for DuckDB over the same tables.
 
-They restate the queries' semantics independently of the Spark plans and are
-used by the tests as oracles over the same Parquet tables.
+They restate each query's semantics independently of the Spark plans and serve
+the tests as oracles. A statement may name another in braces (``{joined}``); the
+placeholder is replaced by that statement.
 """
 
 from __future__ import annotations
 
+import re
+from functools import cache
 from importlib import resources
 
+_ALIASES = {
+    "catalog": "station_catalog",
+    "joined": "joined_observations",
+    "build_station_catalog": "station_catalog",
+    "station_catalog_csv_round_trip": "station_catalog",
+}
 
+
+@cache
 def sql_text(name: str) -> str:
-    """The statement in ``stationwx/plans/<name>.sql``, without comment lines."""
+    """The statement ``name`` with every ``{other}`` placeholder expanded."""
+    name = _ALIASES.get(name, name)
     text = resources.files("stationwx.plans").joinpath(f"{name}.sql").read_text()
-    return "\n".join(l for l in text.splitlines() if not l.lstrip().startswith("--"))
+    text = "\n".join(l for l in text.splitlines() if not l.lstrip().startswith("--"))
+    return re.sub(r"\{(\w+)\}", lambda m: sql_text(m.group(1)), text)
+
+
+def has_sql(name: str) -> bool:
+    name = _ALIASES.get(name, name)
+    return resources.files("stationwx.plans").joinpath(f"{name}.sql").is_file()
 
 
 def station_catalog_sql() -> str:
@@ -20,4 +38,4 @@ def station_catalog_sql() -> str:
 
 
 def clean_observations_sql() -> str:
-    return sql_text("clean_observations").replace("{catalog}", station_catalog_sql())
+    return sql_text("clean_observations")
