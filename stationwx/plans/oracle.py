@@ -16,6 +16,12 @@ _ALIASES = {
     "joined": "joined_observations",
     "build_station_catalog": "station_catalog",
     "station_catalog_csv_round_trip": "station_catalog",
+    "observations_csv_round_trip": "observations",
+    "rerun_clean_observations": "clean_observations",
+    "stream_count_stations": "count_stations",
+    "stream_enrich_observations": "enrich_with_stations",
+    "stream_clean_with_fixed_fences": "clean_observations",
+    "feed_restart_upsert": "feed_to_daily_wide",
 }
 
 
