@@ -15,7 +15,7 @@ from stationwx.operators.feed import (
 )
 from stationwx.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from stationwx.session import new_run_dir
-from stationwx.sources.partitioned import upsert_partitions
+from stationwx.sources.partitioned import rebalanced, upsert_partitions
 from stationwx.sources.tables import read_table
 
 
@@ -53,7 +53,8 @@ def month_of(date_col: str = "DATE"):
 
 def store_observations(obs: DataFrame, path: str) -> None:
     """Store observations as Parquet partitioned by month, the layout merges update in place."""
-    obs.withColumn("month", month_of()).write.mode("overwrite").partitionBy("month").parquet(path)
+    stored = rebalanced(obs.withColumn("month", month_of()), "month")
+    stored.write.mode("overwrite").partitionBy("month").parquet(path)
 
 
 def read_stored_observations(spark: SparkSession, path: str) -> DataFrame:

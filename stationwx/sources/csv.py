@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from stationwx.schemas import OBSERVATION_SCHEMA
+from stationwx.session import spread
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -31,6 +32,8 @@ def write_csv(
     """
     if single_file:
         df = df.repartition(1)
+    elif not partition_by:
+        df = spread(df)
     writer = df.write.mode("overwrite").options(**_CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -35,9 +35,18 @@ def existing_partitions(spark: SparkSession, path: str, column: str, values: lis
     return table.where(F.col(column).isin(values))
 
 
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    Each task then writes few partition folders (few files), and adaptive execution
+    still splits a partition value that holds too many rows for one task.
+    """
+    return df.hint("rebalance", column)
+
+
 def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     (
-        df.write.mode("overwrite")
+        rebalanced(df, column).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
@@ -81,4 +90,4 @@ def append_new_keys(
         lo, hi = min(r["lo"] for r in span), max(r["hi"] for r in span)
         stored = old.where(F.col(key).between(lo, hi)).select(column, key)
         new = batch.join(stored, [column, key], "left_anti")
-    new.write.mode("append").partitionBy(column).parquet(path)
+    rebalanced(new, column).write.mode("append").partitionBy(column).parquet(path)
