@@ -15,6 +15,7 @@ values in ascending order, never interpolated. NULL and NaN are skipped.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,37 +46,97 @@ def _skeleton(spark: SparkSession, cols: Sequence[str], probs: Sequence[float])
     )
 
 
+def _marginal(hist: DataFrame, cols: Sequence[str], weight: str) -> DataFrame:
+    """Rows per distinct non-null value of each column: ``column_name, value, cnt``."""
+    return (
+        hist.unpivot([weight], list(cols), "column_name", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column_name", "value")
+        .agg(F.sum(weight).alias("cnt"))
+    )
+
+
+def _narrow(
+    marginal: DataFrame, column: str, rank: int, lo: float, hi: float, distinct: int,
+    max_candidates: int, buckets: int,
+) -> tuple[int, float, float]:
+    """Shrink ``[lo, hi]`` around the value of 1-based ``rank`` (counted from ``lo``).
+
+    Each round is one aggregation into ``buckets`` equal-width value buckets; the
+    bucket holding the rank becomes the new range. Returns the rank within the final
+    range and its bounds, once at most ``max_candidates`` distinct values remain.
+    """
+    rounds = 0
+    while distinct > max_candidates and hi > lo and rounds < 64:
+        rounds += 1
+        v = F.col("value")
+        width = F.lit(float(hi) - float(lo))
+        bucket = F.least(F.lit(buckets - 1), F.floor((v - F.lit(lo)) / width * F.lit(buckets)))
+        stats = (
+            marginal.where((F.col("column_name") == column) & v.between(lo, hi))
+            .groupBy(bucket.alias("b"))
+            .agg(F.sum("cnt").alias("n"), F.count(F.lit(1)).alias("d"), F.min(v).alias("lo"), F.max(v).alias("hi"))
+            .orderBy("b")
+            .collect()
+        )
+        for row in stats:
+            if rank <= row["n"]:
+                lo, hi, distinct = row["lo"], row["hi"], row["d"]
+                break
+            rank -= row["n"]
+    return rank, lo, hi
+
+
 def histogram_quantiles(
-    hist: DataFrame, cols: Sequence[str], probs: Sequence[float], weight: str = "n"
+    hist: DataFrame,
+    cols: Sequence[str],
+    probs: Sequence[float],
+    weight: str = "n",
+    max_candidates: int = 100_000,
+    buckets: int = 1024,
 ) -> DataFrame:
     """Exact discrete quantiles from a value histogram, one row per (column, prob).
 
-    The per-column running count runs over the column's distinct values only.
-    A column without values gives NULL.
+    The distinct values of each column stay distributed. While more than
+    ``max_candidates`` distinct values could hold a quantile, bucket counts narrow
+    the value range around its rank; the final running count then covers at most
+    ``max_candidates`` values. A column without values gives NULL.
     """
-    marginal = (
-        hist.unpivot([weight], list(cols), "column_name", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.sum(weight).alias("cnt"))
+    spark = hist.sparkSession
+    marginal = _marginal(hist, cols, weight)
+    summary = {
+        r["column_name"]: r
+        for r in marginal.groupBy("column_name")
+        .agg(F.sum("cnt").alias("m"), F.count(F.lit(1)).alias("d"), F.min("value").alias("lo"), F.max("value").alias("hi"))
+        .collect()
+    }
+    targets = []
+    for c in cols:
+        if c not in summary:
+            continue
+        s = summary[c]
+        for p in probs:
+            rank = max(1, math.ceil(float(p) * s["m"]))
+            rank, lo, hi = _narrow(marginal, c, rank, s["lo"], s["hi"], s["d"], max_candidates, buckets)
+            targets.append((c, float(p), rank, lo, hi))
+    if not targets:
+        return _skeleton(spark, cols, probs).withColumn("value", F.lit(None).cast("double"))
+    ranges = spark.createDataFrame(
+        targets, "column_name string, prob double, target long, lo double, hi double"
+    )
+    candidates = marginal.join(F.broadcast(ranges), "column_name").where(
+        F.col("value").between(F.col("lo"), F.col("hi"))
+    )
+    running = Window.partitionBy("column_name", "prob").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    by_column = Window.partitionBy("column_name")
-    running = by_column.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = marginal.select(
-        "column_name",
-        "value",
-        F.sum("cnt").over(running).alias("cum"),
-        F.sum("cnt").over(by_column).alias("m"),
-    ).select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"))
-    target = F.greatest(F.lit(1), F.ceil(F.col("prob") * F.col("m")))
     picked = (
-        ranked.where(F.col("cum") >= target)
+        candidates.withColumn("cum", F.sum("cnt").over(running))
+        .where(F.col("cum") >= F.col("target"))
         .groupBy("column_name", "prob")
         .agg(F.min("value").alias("value"))
     )
-    return _skeleton(hist.sparkSession, cols, probs).join(
-        picked, ["column_name", "prob"], "left"
-    )
+    return _skeleton(spark, cols, probs).join(picked, ["column_name", "prob"], "left")
 
 
 def exact_quantiles(

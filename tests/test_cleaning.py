@@ -126,3 +126,20 @@ def test_iterated_trim_is_subset_of_single_pass(spark, small):
     assert it.drop("passes").exceptAll(once).count() == 0
     passes = {r.passes for r in it.select("passes").distinct().collect()}
     assert len(passes) == 1 and passes.pop() >= 1
+
+
+def test_quantiles_narrowing_matches_sorting(spark):
+    import math
+    import random
+
+    rng = random.Random(7)
+    values = [rng.gauss(0, 1) for _ in range(5000)] + [1e9, -1e9] + [0.5] * 300
+    df = _values(spark, values)
+    hist = value_histogram(df, ["v"])
+    from stationwx.operators.stats import histogram_quantiles
+
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0)
+    got = {r.prob: r.value for r in histogram_quantiles(hist, ["v"], probs, max_candidates=50, buckets=8).collect()}
+    ordered = sorted(values)
+    for p in probs:
+        assert got[p] == ordered[max(1, math.ceil(p * len(ordered))) - 1]
