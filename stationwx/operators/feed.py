@@ -123,8 +123,21 @@ def merge_daily_into_observations(obs: DataFrame, daily: DataFrame) -> DataFrame
     and keeps its own elsewhere, coordinates included; a key only in ``daily`` adds
     one row without coordinates; other rows are unchanged. Repeating the merge with
     the same source changes nothing.
+
+    ``daily`` has one row per key, so target rows look their key up with a left
+    join, where adaptive execution can split a station-day with very many rows.
+    New keys come from an anti join against the target's distinct keys, which
+    collapse on the map side. No full outer join, which could not be split.
     """
     src = daily.select("ID", "DATE", *[F.col(e).alias(f"_src_{e}") for e in ELEMENTS])
-    joined = obs.join(src, ["ID", "DATE"], "full_outer")
-    merged = {e: F.coalesce(F.col(f"_src_{e}"), F.col(e)) for e in ELEMENTS}
-    return joined.withColumns(merged).select(*OBSERVATION_COLUMNS)
+    updated = obs.join(src, ["ID", "DATE"], "left").withColumns(
+        {e: F.coalesce(F.col(f"_src_{e}"), F.col(e)) for e in ELEMENTS}
+    )
+    target_keys = obs.select("ID", "DATE").distinct()
+    added = daily.join(target_keys, ["ID", "DATE"], "left_anti").select(
+        "ID",
+        "DATE",
+        *[F.col(e) for e in ELEMENTS],
+        *[F.lit(None).cast("double").alias(c) for c in ("Latitude", "Longitude", "Elevation")],
+    )
+    return updated.select(*OBSERVATION_COLUMNS).unionByName(added.select(*OBSERVATION_COLUMNS))

@@ -54,6 +54,8 @@ def spread(df: DataFrame) -> DataFrame:
     A small input file can arrive as one split; work that passes over the rows many
     times (model training) or writes them (CSV encoding) then runs in one task.
     Inputs that already have enough splits are returned unchanged, with no shuffle.
+    Meant for narrow plans (scans, broadcast joins, filters): counting the
+    partitions of a plan with shuffles would run its shuffle stages first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +145,25 @@ def test_quantiles_narrowing_matches_sorting(spark):
     ordered = sorted(values)
     for p in probs:
         assert got[p] == ordered[max(1, math.ceil(p * len(ordered))) - 1]
+
+
+def test_approx_quartiles_within_rank_bound(spark, small):
+    joined = cleaning.joined_from(spark, small)
+    approx = {(r.column_name, r.prob): r.value for r in cleaning.approx_temperature_quartiles_job(spark, small).collect()}
+    for c in ("temp_max", "temp_min"):
+        vals = sorted(r[0] for r in joined.select(c).where(F.col(c).isNotNull()).collect())
+        m = len(vals)
+        for p in (0.25, 0.75):
+            v = approx[(c, p)]
+            target = math.ceil(p * m)
+            first = vals.index(v) + 1
+            last = m - vals[::-1].index(v)
+            assert first - 0.001 * m <= target <= last + 0.001 * m
+
+
+def test_approx_station_count_within_tolerance(spark, small):
+    from stationwx.plans import stations
+
+    exact = stations.count_stations_job(spark, small).first()["stations"]
+    est = stations.approx_count_stations_job(spark, small).first()["stations"]
+    assert abs(est - exact) <= max(0.02 * exact, 5)

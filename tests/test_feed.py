@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +82,21 @@ def test_merge_into_stored_observations_is_idempotent(spark, small, scratch):
     expected = duck_for(small).execute(sql_text("feed_merge_into_observations")).fetchall()
     assert_same_rows(feed.read_stored_observations(spark, table), expected)
     assert len(once) == len(expected)
+
+
+def test_ingest_resumes_without_loss_or_repeats(spark, small, scratch):
+    rows = spark.read.parquet(f"{small}/reading_feed.parquet")
+    # Redelivered copies of one piece land again in a later piece.
+    first = rows.where(F.col("msg_id") % 2 == 0)
+    second = rows.where(F.col("msg_id") % 2 == 1).unionByName(first.where(F.col("msg_id") % 10 == 0))
+    source = f"{scratch}/landing/*/*.parquet"
+    first.write.parquet(f"{scratch}/landing/a")
+    feed_stream.ingest_feed(spark, source, f"{scratch}/feed", f"{scratch}/bad", f"{scratch}/ckpt")
+    second.write.parquet(f"{scratch}/landing/b")
+    feed_stream.ingest_feed(spark, source, f"{scratch}/feed", f"{scratch}/bad", f"{scratch}/ckpt")
+    feed_stream.ingest_feed(spark, source, f"{scratch}/feed", f"{scratch}/bad", f"{scratch}/ckpt2")
+    expected = duck_for(small).execute(sql_text("ingest_reading_feed")).fetchall()
+    assert_same_rows(read_feed_table(spark, f"{scratch}/feed"), expected)
+    if os.path.exists(f"{scratch}/bad"):
+        bad = spark.read.parquet(f"{scratch}/bad")
+        assert bad.count() == bad.select("msg_id").distinct().count()
