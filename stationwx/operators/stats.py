@@ -142,8 +142,12 @@ def histogram_quantiles(
 def exact_quantiles(
     df: DataFrame, cols: Sequence[str], probs: Sequence[float] = (0.25, 0.75)
 ) -> DataFrame:
-    """Exact discrete quantiles of each column over all rows of ``df``."""
-    return histogram_quantiles(value_histogram(df, cols), cols, probs)
+    """Exact discrete quantiles of each column over all rows of ``df``.
+
+    The histogram is checkpointed, so the rows are read once however many small
+    passes the rank search makes over it.
+    """
+    return histogram_quantiles(value_histogram(df, cols).checkpoint(), cols, probs)
 
 
 def approx_quantiles(
@@ -317,3 +321,25 @@ def approx_count_distinct_rows(
         col = F.col(c)
         parts += [col.isNull(), F.coalesce(col + F.lit(0.0), F.lit(0.0))]
     return df.agg(F.approx_count_distinct(F.struct(*parts), rsd).alias(alias))
+
+
+def column_quantiles(
+    df: DataFrame,
+    cols: Sequence[str],
+    probs: Sequence[float] = (0.25, 0.75),
+    relative_error: float = 0.0,
+) -> DataFrame:
+    """Quantiles of each column over the whole table: ``column_name, prob, value``."""
+    return quantile_table(df, cols, probs, relative_error)
+
+
+def iqr_bounds(
+    df: DataFrame, cols: Sequence[str], k: float = 1.5, relative_error: float = 0.0
+) -> DataFrame:
+    """Tukey fences per column: ``column_name, lower, upper``."""
+    return iqr_bounds_table(quantile_table(df, cols, (0.25, 0.75), relative_error), k)
+
+
+def zscore_bounds(df: DataFrame, cols: Sequence[str], z: float = 3.0) -> DataFrame:
+    """``mean ± z * stddev`` per column over all rows: ``column_name, lower, upper``."""
+    return zscore_bounds_table(column_moments(df, cols), z)

@@ -51,3 +51,10 @@ def cut_fixed_width(
         text = cut_field(line, start, end)
         fields.append((number_or_null(text) if name in numeric else text).alias(name))
     return df.select(*fields, *keep)
+
+
+def read_fixed_width(
+    spark, path: str, layout: Iterable[tuple[str, int, int]], numeric: Iterable[str] = ()
+) -> DataFrame:
+    """Read text files at ``path`` and cut every line, blank ones included, by ``layout``."""
+    return cut_fixed_width(spark.read.text(path), layout, line_col="value", numeric=numeric)

@@ -167,3 +167,34 @@ def test_approx_station_count_within_tolerance(spark, small):
     exact = stations.count_stations_job(spark, small).first()["stations"]
     est = stations.approx_count_stations_job(spark, small).first()["stations"]
     assert abs(est - exact) <= max(0.02 * exact, 5)
+
+
+def test_iterated_trim_matches_brute_force(spark, small):
+    import statistics
+
+    joined = cleaning.joined_from(spark, small)
+    pairs = [(r.temp_max, r.temp_min) for r in joined.select("temp_max", "temp_min").collect()]
+    fences = {r.column_name: (r.lower, r.upper) for r in cleaning.iqr_fences_job(spark, small).collect()}
+
+    def inside(rows, f):
+        return [
+            (a, b) for a, b in rows
+            if a is not None and b is not None
+            and f["temp_max"][0] <= a <= f["temp_max"][1] and f["temp_min"][0] <= b <= f["temp_min"][1]
+        ]
+
+    rows, passes = inside(pairs, fences), 0
+    while True:
+        passes += 1
+        f = {}
+        for i, c in enumerate(("temp_max", "temp_min")):
+            vals = [r[i] for r in rows]
+            m, sd = statistics.fmean(vals), statistics.stdev(vals)
+            f[c] = (m - 3 * sd, m + 3 * sd)
+        kept = inside(rows, f)
+        if len(kept) == len(rows):
+            break
+        rows = kept
+    got = cleaning.iterated_zscore_trim_job(spark, small)
+    assert got.count() == len(rows)
+    assert {r.passes for r in got.select("passes").distinct().collect()} == {passes}

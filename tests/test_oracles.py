@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from stationwx.plans import catalog, cleaning, places, stations
+from stationwx.plans import catalog, cleaning, modelling, places, stations
 from stationwx.plans.oracle import sql_text
 from tests.conftest import assert_same_rows, duck_for
 
@@ -32,6 +32,7 @@ QUERIES = {
     "shared_coordinates": stations.shared_coordinates_job,
     "nearest_place": places.nearest_place_job,
     "geocode_clean_observations": places.geocode_clean_observations_job,
+    "assemble_features": modelling.assemble_features_job,
 }
 
 

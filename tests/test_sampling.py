@@ -61,3 +61,12 @@ def test_station_holdout_keeps_stations_whole(spark, small):
     s = per_id.count()
     u = tagged.where(F.col("split") == "test").select("ID").distinct().count()
     assert abs(u - 0.2 * s) <= _bound(s, 0.2)
+
+
+def test_random_split_parts_are_disjoint_and_complete(spark):
+    from stationwx.operators.sampling import random_split
+
+    df = spark.range(0, 10_000).withColumnRenamed("id", "k")
+    train, test = random_split(df, (0.8, 0.2), 42, key=["k"])
+    assert train.count() + test.count() == 10_000
+    assert train.join(test, "k").count() == 0

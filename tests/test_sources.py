@@ -66,3 +66,15 @@ def test_missing_column_is_an_error(spark, small, scratch):
     write_csv(obs, scratch + "/partial")
     with pytest.raises(ValueError):
         read_observations_csv(spark, scratch + "/partial")
+
+
+def test_read_fixed_width_text_files(spark, scratch):
+    from stationwx.schemas import CATALOG_LAYOUT, CATALOG_NUMERIC_FIELDS
+    from stationwx.sources.fixed_width import read_fixed_width
+
+    path = scratch + "/stations.txt"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(LINES[:4]) + "\n")
+    got = read_fixed_width(spark, path, CATALOG_LAYOUT, CATALOG_NUMERIC_FIELDS)
+    expected = parse_station_catalog(spark.createDataFrame([(l,) for l in LINES[:4]], "line string"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
