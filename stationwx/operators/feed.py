@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationwx.operators.joins import broadcast_if_bounded
 from stationwx.schemas import ELEMENTS, FEED_COLUMNS, OBSERVATION_COLUMNS
 from stationwx.sources.fixed_width import strip_whitespace
 
+# A daily-reading source of up to this many station-days (about 60 bytes each) is broadcast.
+SOURCE_BROADCAST_MAX_ROWS = 5_000_000
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 WIDE_COLUMNS = ["ID", "DATE", "TMAX", "TMIN", "PRCP", "SNOW", "SNWD", "EVAP"]
@@ -125,11 +128,14 @@ def merge_daily_into_observations(obs: DataFrame, daily: DataFrame) -> DataFrame
     the same source changes nothing.
 
     ``daily`` has one row per key, so target rows look their key up with a left
-    join, where adaptive execution can split a station-day with very many rows.
+    join: a broadcast join when ``daily`` is within a checked size (the usual
+    batch), otherwise a shuffle join where adaptive execution splits a station-day
+    with very many rows.
     New keys come from an anti join against the target's distinct keys, which
     collapse on the map side. No full outer join, which could not be split.
     """
     src = daily.select("ID", "DATE", *[F.col(e).alias(f"_src_{e}") for e in ELEMENTS])
+    src = broadcast_if_bounded(src, SOURCE_BROADCAST_MAX_ROWS)
     updated = obs.join(src, ["ID", "DATE"], "left").withColumns(
         {e: F.coalesce(F.col(f"_src_{e}"), F.col(e)) for e in ELEMENTS}
     )
