@@ -103,7 +103,7 @@ def histogram_quantiles(
     ``max_candidates`` values. A column without values gives NULL.
     """
     spark = hist.sparkSession
-    marginal = _marginal(hist, cols, weight)
+    marginal = _marginal(hist, cols, weight).checkpoint()
     summary = {
         r["column_name"]: r
         for r in marginal.groupBy("column_name")
