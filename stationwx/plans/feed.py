@@ -13,8 +13,11 @@ from stationwx.operators.feed import (
     merge_daily_into_observations,
     redelivered_messages,
 )
+from stationwx.plans.catalog import station_catalog
+from stationwx.plans.cleaning import clean_observations
 from stationwx.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from stationwx.session import new_run_dir
+from stationwx.sources.csv import write_csv
 from stationwx.sources.partitioned import rebalanced, upsert_partitions
 from stationwx.sources.tables import read_table
 
@@ -77,3 +80,19 @@ def merge_feed_into_stored_observations(spark: SparkSession, path: str, feed: Da
         upsert_partitions(spark, path, daily, "month", merge)
     finally:
         daily.unpersist()
+
+
+def clean_merged_observations_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The cleaning job over observations with the feed's latest daily readings merged in.
+
+    Corrections and late readings from the feed replace the exported values before
+    any fence is measured, and station-days known only from the feed take part
+    (without coordinates). Written as headered CSV, replacing earlier output.
+    """
+    out_dir = out_dir or new_run_dir(spark, "clean_merged_observations")
+    merged = merge_feed_into_observations(read_table(spark, data_dir, "observations"), read_feed(spark, data_dir))
+    clean = clean_observations(merged, station_catalog(spark, data_dir))
+    write_csv(clean, out_dir)
+    return clean

@@ -2,7 +2,9 @@
 
 They restate each query's semantics independently of the Spark plans and serve
 the tests as oracles. A statement may name another in braces (``{joined}``); the
-placeholder is replaced by that statement.
+placeholder is replaced by that statement. ``{name@table}`` reads observations
+from ``table`` instead of the ``observations`` table, and ``{observation_table}``
+marks where a statement reads them.
 """
 
 from __future__ import annotations
@@ -26,12 +28,19 @@ _ALIASES = {
 
 
 @cache
-def sql_text(name: str) -> str:
+def sql_text(name: str, observation_table: str = "observations") -> str:
     """The statement ``name`` with every ``{other}`` placeholder expanded."""
     name = _ALIASES.get(name, name)
     text = resources.files("stationwx.plans").joinpath(f"{name}.sql").read_text()
     text = "\n".join(l for l in text.splitlines() if not l.lstrip().startswith("--"))
-    return re.sub(r"\{(\w+)\}", lambda m: sql_text(m.group(1)), text)
+
+    def expand(m: re.Match) -> str:
+        ref, _, table = m.group(1).partition("@")
+        if ref == "observation_table":
+            return observation_table
+        return sql_text(ref, table or observation_table)
+
+    return re.sub(r"\{([\w@]+)\}", expand, text)
 
 
 def has_sql(name: str) -> bool:

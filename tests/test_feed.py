@@ -19,6 +19,7 @@ BATCH = {
     "feed_to_daily_wide": feed.feed_to_daily_wide_job,
     "feed_redelivered_messages": feed.feed_redelivered_messages_job,
     "feed_late_readings": feed.feed_late_readings_job,
+    "clean_merged_observations": feed.clean_merged_observations_job,
 }
 
 
