@@ -22,7 +22,7 @@ from stationwx.operators.feed import (
 )
 from stationwx.schemas import FEED_COLUMNS, FEED_SCHEMA
 from stationwx.session import new_run_dir
-from stationwx.sources.partitioned import append_new_keys, partition_values, upsert_partitions
+from stationwx.sources.partitioned import append_new_keys, upsert_partitions
 from stationwx.streaming.common import parquet_stream, run_available, table_stream_path
 
 ARRIVAL_COUNT_SCHEMA = "arrival_day date, element string, messages bigint, stations bigint"
@@ -37,22 +37,26 @@ def arrival_counts(feed_table: DataFrame) -> DataFrame:
     )
 
 
-def refresh_arrival_counts(spark: SparkSession, feed_path: str, counts_path: str, days: list) -> None:
-    """Recount the given arrival days from the stored feed and put them in the counts table.
+def refresh_arrival_counts(spark: SparkSession, feed_path: str, counts_path: str, batch: DataFrame) -> None:
+    """Recount the arrival days present in ``batch`` from the stored feed.
 
-    Only the touched days are recounted (the month partitions prune the feed and
-    the day filter reaches the Parquet reader); their months in the small counts
-    table are rewritten with the other days kept.
+    Only the touched days are recounted: a month range prunes the feed's partitions
+    and a semi join with the batch's days (one row per calendar day, so a bounded
+    broadcast) keeps their rows. Their months in the small counts table are
+    rewritten with the other days kept.
     """
-    if not days:
+    days = F.broadcast(batch.select("arrival_day").distinct())
+    span = days.agg(F.min("arrival_day").alias("lo"), F.max("arrival_day").alias("hi")).first()
+    if span["lo"] is None:
         return
-    stored = spark.read.parquet(feed_path).where(F.col("arrival_day").isin(days))
+    months = F.col("arrival_month").between(span["lo"].strftime("%Y-%m"), span["hi"].strftime("%Y-%m"))
+    stored = spark.read.parquet(feed_path).where(months).join(days, "arrival_day", "left_semi")
     fresh = arrival_counts(stored).withColumn("arrival_month", F.date_format("arrival_day", "yyyy-MM"))
 
     def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
         if old is None:
             return new
-        return old.where(~F.col("arrival_day").isin(days)).unionByName(new)
+        return old.join(days, "arrival_day", "left_anti").unionByName(new)
 
     upsert_partitions(spark, counts_path, fresh, "arrival_month", merge)
 
@@ -85,7 +89,7 @@ def ingest_feed(
             append_new_keys(session, feed_path, known, "msg_id", "arrival_month")
             append_new_keys(session, quarantine_path, unknown, "msg_id", "arrival_month")
             if counts_path:
-                refresh_arrival_counts(session, feed_path, counts_path, partition_values(known, "arrival_day"))
+                refresh_arrival_counts(session, feed_path, counts_path, known)
         finally:
             batch.unpersist()
 
