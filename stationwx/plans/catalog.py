@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationwx.schemas import CATALOG_LAYOUT, CATALOG_NUMERIC_FIELDS, CATALOG_SCHEMA
+from stationwx.schemas import (
+    CATALOG_COLUMNS,
+    CATALOG_LAYOUT,
+    CATALOG_NUMERIC_FIELDS,
+    CATALOG_SCHEMA,
+)
 from stationwx.session import new_run_dir
 from stationwx.sources.csv import read_csv, write_csv
 from stationwx.sources.fixed_width import cut_field, number_or_null, strip_whitespace
@@ -39,6 +44,27 @@ def catalog_duplicate_ids(catalog: DataFrame) -> DataFrame:
     )
 
 
+def deduplicate_station_catalog(catalog: DataFrame) -> DataFrame:
+    """One row per station key: its most complete catalog line, with the key's line count.
+
+    Joining observations to a catalog with repeated keys multiplies the observations;
+    this table joins one to one. Among a key's lines the one with the most filled
+    fields wins; ties go to the smallest fields in column order (NULL first), so the
+    choice never depends on file order or partitioning. The pick is a ``min`` over a
+    struct, which Spark combines on the map side: a key listed on many lines is
+    reduced in every task before the shuffle instead of landing whole in one task.
+    """
+    fields = [c for c in CATALOG_COLUMNS if c != "station_id"]
+    filled = sum(F.col(c).isNotNull().cast("int") for c in fields)
+    best = F.min(F.struct((-filled).alias("_missing_rank"), *[F.col(c) for c in fields]))
+    return (
+        catalog.where(F.col("station_id").isNotNull())
+        .groupBy("station_id")
+        .agg(best.alias("_best"), F.count(F.lit(1)).alias("lines"))
+        .select("station_id", *[F.col(f"_best.{c}").alias(c) for c in fields], "lines")
+    )
+
+
 def catalog_malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Quarantine: blank lines, and lines whose coordinate or elevation is not a number."""
     line = F.col(line_col)
@@ -68,6 +94,10 @@ def catalog_duplicate_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_duplicate_ids(station_catalog(spark, data_dir))
 
 
+def station_catalog_deduplicated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deduplicate_station_catalog(station_catalog(spark, data_dir))
+
+
 def catalog_malformed_lines_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

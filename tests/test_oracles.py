@@ -13,6 +13,7 @@ QUERIES = {
     "station_catalog_csv_round_trip": catalog.station_catalog_csv_round_trip_job,
     "catalog_duplicate_ids": catalog.catalog_duplicate_ids_job,
     "catalog_malformed_lines": catalog.catalog_malformed_lines_job,
+    "station_catalog_deduplicated": catalog.station_catalog_deduplicated_job,
     "enrich_with_stations": cleaning.enrich_with_stations_job,
     "temperature_quartiles": cleaning.temperature_quartiles_job,
     "iqr_fences": cleaning.iqr_fences_job,

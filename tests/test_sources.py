@@ -6,7 +6,11 @@ import os
 
 import pytest
 
-from stationwx.plans.catalog import catalog_malformed_lines, parse_station_catalog
+from stationwx.plans.catalog import (
+    catalog_malformed_lines,
+    deduplicate_station_catalog,
+    parse_station_catalog,
+)
 from stationwx.schemas import CATALOG_SCHEMA, OBSERVATION_COLUMNS
 from stationwx.sources.csv import read_csv, read_observations_csv, write_csv
 
@@ -43,6 +47,25 @@ def test_malformed_lines(spark):
     assert got == sorted([(LINES[3], "bad_number"), (LINES[4], "blank")])
 
 
+def test_deduplicated_catalog_keeps_most_complete_line(spark):
+    # Made-up lines: key 1 three times (bare, full, full again), key 2 twice with
+    # equally complete lines, and the blank line, whose key is NULL.
+    lines = [
+        "ZZC00000001  40.1234 -105.5000",
+        LINES[0],
+        LINES[0],
+        "ZZC00000002  -3.5000   12.2500   -2.5    LAKE B",
+        "ZZC00000002  -4.5000   12.2500   -2.5    LAKE A",
+        LINES[4],
+    ]
+    catalog = parse_station_catalog(spark.createDataFrame([(l,) for l in lines], "line string"))
+    got = {r.station_id: r for r in deduplicate_station_catalog(catalog).collect()}
+    assert set(got) == {"ZZC00000001", "ZZC00000002"}
+    assert got["ZZC00000001"].lines == 3 and got["ZZC00000001"].wmo_id == "01001"
+    assert got["ZZC00000002"].lines == 2 and got["ZZC00000002"].latitude == -4.5
+    assert got["ZZC00000002"].name == "LAKE A"
+
+
 def test_catalog_csv_round_trip_is_lossless(spark, scratch):
     catalog = _catalog(spark)
     write_csv(catalog, scratch + "/cat", single_file=True)
