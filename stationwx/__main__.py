@@ -23,6 +23,7 @@ from stationwx.streaming import observations as observation_stream
 JOBS = {
     "build_station_catalog": catalog.build_station_catalog_job,
     "catalog_duplicate_ids": catalog.catalog_duplicate_ids_job,
+    "station_catalog_deduplicated": catalog.station_catalog_deduplicated_job,
     "catalog_malformed_lines": catalog.catalog_malformed_lines_job,
     "clean_observations": cleaning.clean_observations_job,
     "rejected_observations": cleaning.rejected_observations_job,
@@ -41,6 +42,7 @@ JOBS = {
     "geocode_clean_observations": places.geocode_clean_observations_job,
     "model_weather": modelling.model_weather_job,
     "model_weather_station_holdout": modelling.model_weather_station_holdout_job,
+    "model_weather_by_season": modelling.model_weather_by_season_job,
     "weather_batch": batch.weather_batch_job,
     "feed_to_daily_wide": feed.feed_to_daily_wide_job,
     "feed_late_readings": feed.feed_late_readings_job,
