@@ -31,6 +31,7 @@ JOBS = {
     "temperature_quartiles": cleaning.temperature_quartiles_job,
     "iqr_fences": cleaning.iqr_fences_job,
     "zscore_fences": cleaning.zscore_fences_job,
+    "station_monthly_climate": cleaning.station_monthly_climate_job,
     "count_stations": stations.count_stations_job,
     "approx_count_stations": stations.approx_count_stations_job,
     "duplicate_observations": stations.duplicate_observations_job,

@@ -262,3 +262,26 @@ def enrich_with_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation with the attributes of each catalog line for its station key."""
     obs, catalog = load_inputs(spark, data_dir)
     return enrich_with_stations(obs, catalog)
+
+
+def station_monthly_climate(clean: DataFrame) -> DataFrame:
+    """Per station key and calendar month (1-12): clean days and mean readings.
+
+    The station's monthly climate over all years in the data. Means are plain
+    averages of the clean rows. The grouping aggregates partially in every task
+    before the shuffle, so a station with a large share of the rows sends at most
+    twelve partial rows per task.
+    """
+    return (
+        clean.groupBy("ID", F.month("DATE").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.avg("temp_max").alias("mean_temp_max"),
+            F.avg("temp_min").alias("mean_temp_min"),
+            F.avg("Precipitation").alias("mean_precipitation"),
+        )
+    )
+
+
+def station_monthly_climate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_monthly_climate(clean_from(spark, data_dir))

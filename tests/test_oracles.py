@@ -44,3 +44,19 @@ def test_query_matches_sql(spark, request, folder, name):
     expected = duck_for(data).execute(sql_text(name)).fetchall()
     got = QUERIES[name](spark, data)
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_monthly_climate_matches_sql(spark, request, folder):
+    # Means summed in another order may differ in the last bits, so they compare
+    # within a relative 1e-9; keys and day counts compare exactly.
+    data = request.getfixturevalue(folder)
+    expected = {
+        (r[0], r[1]): r[2:]
+        for r in duck_for(data).execute(sql_text("station_monthly_climate")).fetchall()
+    }
+    got = {(r[0], r[1]): tuple(r[2:]) for r in cleaning.station_monthly_climate_job(spark, data).collect()}
+    assert set(got) == set(expected)
+    for key, (days, *means) in got.items():
+        assert days == expected[key][0]
+        assert means == pytest.approx(list(expected[key][1:]), rel=1e-9, abs=1e-12)
