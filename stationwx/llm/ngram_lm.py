@@ -210,8 +210,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = frequent["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     words, n = words[order], frequent["n"].to_numpy(np.int64)[order]
-    if not len(words):
-        words, n = np.array([END], np.uint64), np.array([1])
+    if not len(words):  # a table of one word that no text has
+        words, n = np.zeros(1, np.uint64), np.ones(1, np.int64)
     counts = dict(enumerate(n.tolist(), 1))
     end = int(_word_ids(np.array([END], np.uint64), words)[0])
 

@@ -33,8 +33,9 @@ CACHED_WORDS = 1_000_000
 class WordIds(dict):
     """Token ids of white-space separated words as packed integers, computed on first use.
 
-    It suits tokenizers that never join text across white space. A full stop or comma after
-    a letter is a token of its own there, so both parts are looked up separately.
+    Words are UTF-8 bytes between ASCII white space. It suits tokenizers that never join text
+    across white space. A full stop or comma after a letter is a token of its own there, so
+    both parts are looked up separately.
     """
 
     def __init__(self, path: str, dtype: str):
@@ -42,11 +43,11 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = dtype
 
-    def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+    def __missing__(self, word: bytes) -> bytes:
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
         else:
-            encoded = self.tokenizer.encode(word, add_special_tokens=False).ids
+            encoded = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
             ids = np.array(encoded, self.dtype).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
@@ -74,8 +75,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, dtype: str) -> D
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                texts = part.column(1).to_pylist()
-                ids = [b"".join([words[w] for w in (t or "").split()]) + end for t in texts]
+                texts = part.column(1).cast(pa.binary()).to_pylist()
+                ids = [b"".join([words[w] for w in (t or b"").split()]) + end for t in texts]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(range(row_id, row_id + len(ids)), pa.int64()),

@@ -54,7 +54,8 @@ def shard_by_bytes(
     id_part = F.xxhash64(id_col).bitwiseAND(F.lit((1 << _ID_BITS) - 1))
     key = F.shiftleft(text_part, _ID_BITS) + id_part
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint") + 1
-    records = records.drop("shard", "slot").withColumns({"_key": key, "_size": size})
+    whole = F.struct(*[records[c] for c in records.drop("shard", "slot").columns])
+    records = records.select(whole.alias("record"), key.alias("_key"), size.alias("_size"))
 
     sizes = stored(records.select("_key", "_size"), "shard-sizes")
     total = sizes.agg(F.sum("_size")).first()[0] or 1
@@ -113,7 +114,7 @@ def shard_by_bytes(
     return (
         placed(records)
         .withColumn("slot", F.col("_row") - _pick(starts_of_shards, F.col("shard")))
-        .drop("_key", "_size", "_piece", "_bytes_before", "_rows_before", "_row")
+        .select("record.*", "shard", "slot")
     )
 
 

@@ -1,11 +1,12 @@
 """Toxic text found by how well two dictionaries compress it.
 
 One zstandard dictionary is made of the language that sets toxic texts apart, another of
-what ordinary texts are made of. A window is one word with its surrounding spaces. If the
-toxic dictionary holds it, it compresses to a single reference and comes out shorter than
-with the ordinary dictionary; the difference in compressed length is the window's distance.
-A text is as toxic as its farthest window, and thresholds on that distance are calibrated
-on labelled texts.
+what ordinary texts are made of. Words are compressed one by one. If the toxic dictionary
+holds a word, it becomes a single reference and comes out shorter than with the ordinary
+dictionary; the share saved is the word's distance. A window of ``WINDOW`` words is as far
+as its distinct words together, since a single telling word also turns up in ordinary texts
+by chance. A text is as toxic as its farthest window, and thresholds on that distance are
+calibrated on labelled texts.
 
 A word counts for the toxic dictionary if it is many times as frequent in toxic texts. Each
 toxic text has one vote, shared among its telling words, so the hundreds of rare words that
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from stationwx.llm.common import stored, without_documents
 from stationwx.llm.labelled import labelled_sample
 
+WINDOW = 32
 ORDINARY_WORDS = 20_000
 LIFT = 20
 LEAST_VOTES = 0.25
@@ -34,15 +36,15 @@ THRESHOLD = 0.7
 
 #: Two bytes a character: a reference then saves more than it costs even for short words.
 _ENCODING = "utf-16-le"
-_MARKS = ".,;:!?\"'()[]*-_"
+_MARKS = ".,;:!?\"()[]*-_#&$%|"
 
 
-def _window(word: str) -> bytes:
+def _spaced(word: str) -> bytes:
     return f" {word} ".encode(_ENCODING, "surrogatepass")
 
 
 def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
-    content = b"".join(_window(w) for w in words) or _window("")
+    content = b"".join(_spaced(w) for w in words) or _spaced("")
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     plain = zstandard.ZstdCompressionParameters.from_level(
         LEVEL,
@@ -54,38 +56,45 @@ def _compressor(words: list[str]) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=plain)
 
 
-class WindowDistances(dict):
-    """Distance of a word's window: how much shorter the toxic dictionary makes it.
+class WordDistances(dict):
+    """Tenths of a word's compressed length that the toxic dictionary saves.
 
-    It is 0 unless the window is one whole reference into the toxic dictionary.
+    It is 0 unless the word is one whole reference into the toxic dictionary.
     """
 
     def __init__(self, toxic: list[str], ordinary: list[str]):
         super().__init__()
         self.toxic, self.ordinary = _compressor(toxic), _compressor(ordinary)
-        self.reference = max((len(self.toxic.compress(_window(w))) for w in toxic[-50:]), default=0)
+        self.reference = max((len(self.toxic.compress(_spaced(w))) for w in toxic[-50:]), default=0)
 
     def __missing__(self, word: str) -> int:
-        bare = word.strip(_MARKS)
-        if bare != word:
-            found = self[bare]
-        else:
-            window = _window(word)
-            length = len(self.toxic.compress(window))
-            found = 0
-            if length <= min(self.reference, len(window)):
-                found = max(0, len(self.ordinary.compress(window)) - length)
+        spaced = _spaced(word)
+        length, usual = len(self.toxic.compress(spaced)), len(self.ordinary.compress(spaced))
+        found = 0
+        if length <= min(self.reference, len(spaced)):
+            found = max(0, round(10 * (usual - length) / usual))
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = found
         return found
 
 
-_distances: dict[tuple, WindowDistances] = {}
+_distances: dict[tuple, WordDistances] = {}
 
 
-def _words(text: str | None) -> set[str]:
-    return set((text or "").lower().split())
+def farthest_window(text: str | None, distances: WordDistances) -> int:
+    """The largest distance of any window of the text."""
+    words = (text or "").lower().split()
+    telling = {w: bare for w in set(words) if distances[bare := w.strip(_MARKS)]}
+    farthest, last_seen = 0, {}
+    for at, word in enumerate(words) if telling else ():
+        if word in telling:
+            last_seen.pop(telling[word], None)
+            last_seen[telling[word]] = at
+            while last_seen[oldest := next(iter(last_seen))] <= at - WINDOW:
+                del last_seen[oldest]
+            farthest = max(farthest, sum(distances[w] for w in last_seen))
+    return farthest
 
 
 def farthest_windows(docs: DataFrame, toxic: list[str], ordinary: list[str]) -> DataFrame:
@@ -98,13 +107,13 @@ def farthest_windows(docs: DataFrame, toxic: list[str], ordinary: list[str]) ->
         key = (hash(tuple(shared.value[0])), len(shared.value[1]))
         if key not in _distances:
             _distances.clear()
-            _distances[key] = WindowDistances(*shared.value)
-        distance = _distances[key].__getitem__
+            _distances[key] = WordDistances(*shared.value)
+        distances = _distances[key]
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 texts = part.column(len(names)).to_pylist()
-                found = [max(map(distance, _words(t)), default=0) for t in texts]
+                found = [farthest_window(t, distances) for t in texts]
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[: len(names)], pa.array(found, pa.int32())], [*names, "distance"]
                 )
@@ -120,9 +129,8 @@ def train_dictionaries(sample: DataFrame) -> tuple[list[str], list[str]]:
     """
     toxic_texts = sample.where("label = 1").count()
     ordinary_texts = max(1, sample.where("label = 0").count())
-    words = sample.select(
-        "doc_id", "label", F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word")
-    ).where("word <> ''")
+    bare = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.btrim(w, F.lit(_MARKS)))
+    words = sample.select("doc_id", "label", F.explode(F.array_distinct(bare)).alias("word")).where("word <> ''")
     counts = stored(
         words.groupBy("word").agg(
             F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")
