@@ -25,6 +25,7 @@ from stationwx.operators.stats import (
     value_histogram,
     zscore_bounds_table,
 )
+from stationwx.session import checkpointed
 
 Fences = dict[str, tuple[float | None, float | None]]
 
@@ -44,7 +45,7 @@ class StatisticsSource:
     def of(cls, df: DataFrame, cols: Sequence[str], relative_error: float = 0.0):
         if relative_error > 0:
             return cls(df, list(cols), False, max(1, int(round(1.0 / relative_error))))
-        return cls(value_histogram(df, cols).checkpoint(), list(cols), True)
+        return cls(checkpointed(value_histogram(df, cols)), list(cols), True)
 
     def restrict(self, *fences: Fences) -> "StatisticsSource":
         frame = self.frame

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationwx.functions.columns import nan_to_null, require_columns
+from stationwx.session import checkpointed
 
 Bounds = Mapping[str, tuple[float | None, float | None]]
 
@@ -103,7 +104,7 @@ def histogram_quantiles(
     ``max_candidates`` values. A column without values gives NULL.
     """
     spark = hist.sparkSession
-    marginal = _marginal(hist, cols, weight).checkpoint()
+    marginal = checkpointed(_marginal(hist, cols, weight))
     summary = {
         r["column_name"]: r
         for r in marginal.groupBy("column_name")
@@ -147,7 +148,7 @@ def exact_quantiles(
     The histogram is checkpointed, so the rows are read once however many small
     passes the rank search makes over it.
     """
-    return histogram_quantiles(value_histogram(df, cols).checkpoint(), cols, probs)
+    return histogram_quantiles(checkpointed(value_histogram(df, cols)), cols, probs)
 
 
 def approx_quantiles(

@@ -44,19 +44,24 @@ def catalog_duplicate_ids(catalog: DataFrame) -> DataFrame:
     )
 
 
+#: Stands for an unknown elevation in the catalog.
+UNKNOWN_ELEVATION = -999.9
+
+
 def deduplicate_station_catalog(catalog: DataFrame) -> DataFrame:
     """One row per station key: its most complete catalog line, with the key's line count.
 
     Joining observations to a catalog with repeated keys multiplies the observations;
     this table joins one to one. Among a key's lines the one with the most filled
-    fields wins; ties go to the smallest fields in column order (NULL first), so the
+    fields wins, where an elevation of -999.9 counts as missing; ties go to a known elevation, then to the smallest fields in column order (NULL first), so the
     choice never depends on file order or partitioning. The pick is a ``min`` over a
     struct, which Spark combines on the map side: a key listed on many lines is
     reduced in every task before the shuffle instead of landing whole in one task.
     """
     fields = [c for c in CATALOG_COLUMNS if c != "station_id"]
-    filled = sum(F.col(c).isNotNull().cast("int") for c in fields)
-    best = F.min(F.struct((-filled).alias("_missing_rank"), *[F.col(c) for c in fields]))
+    unknown = F.coalesce(F.col("elevation") == UNKNOWN_ELEVATION, F.lit(False)).cast("int")
+    filled = sum(F.col(c).isNotNull().cast("int") for c in fields) - unknown
+    best = F.min(F.struct((-filled).alias("_missing_rank"), unknown.alias("_unknown"), *[F.col(c) for c in fields]))
     return (
         catalog.where(F.col("station_id").isNotNull())
         .groupBy("station_id")

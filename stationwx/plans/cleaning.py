@@ -14,7 +14,7 @@ pass filters, with the catalog broadcast after its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -112,9 +112,8 @@ def clean_observations_job(
 ) -> DataFrame:
     """Clean the observations and write them as headered CSV, replacing earlier output."""
     out_dir = out_dir or new_run_dir(spark, "clean_observations")
-    clean = clean_from(spark, data_dir)
-    write_csv(clean, out_dir)
-    return clean
+    write_csv(clean_from(spark, data_dir), out_dir)
+    return read_csv(spark, out_dir, schema=CLEAN_SCHEMA)
 
 
 def rerun_clean_observations_job(
@@ -136,9 +135,8 @@ def approx_clean_observations_job(
 ) -> DataFrame:
     """The cleaning job with approximate quartiles (relative rank error 1e-4)."""
     out_dir = out_dir or new_run_dir(spark, "approx_clean_observations")
-    clean = clean_from(spark, data_dir, relative_error=APPROX_RELATIVE_ERROR)
-    write_csv(clean, out_dir)
-    return clean
+    write_csv(clean_from(spark, data_dir, relative_error=APPROX_RELATIVE_ERROR), out_dir)
+    return read_csv(spark, out_dir, schema=CLEAN_SCHEMA)
 
 
 def temperature_quartiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,16 +262,25 @@ def enrich_with_stations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_with_stations(obs, catalog)
 
 
+def station_days(clean: DataFrame) -> DataFrame:
+    """One row per station key and date: the means of the day's distinct readings.
+
+    Repeated rows and repeated catalog keys therefore carry no extra weight. Both
+    steps combine in every task before the shuffle and spread a busy station by date.
+    """
+    readings = ["temp_max", "temp_min", "Precipitation"]
+    distinct = clean.select("ID", "DATE", *readings).distinct()
+    return distinct.groupBy("ID", "DATE").agg(*[F.avg(c).alias(c) for c in readings])
+
+
 def station_monthly_climate(clean: DataFrame) -> DataFrame:
-    """Per station key and calendar month (1-12): clean days and mean readings.
+    """Per station key and calendar month (1-12): clean days and means of the daily readings.
 
-    The station's monthly climate over all years in the data. Means are plain
-    averages of the clean rows. The grouping aggregates partially in every task
-    before the shuffle, so a station with a large share of the rows sends at most
-    twelve partial rows per task.
+    The station's monthly climate over all years in the data.
     """
     return (
-        clean.groupBy("ID", F.month("DATE").alias("month"))
+        station_days(clean)
+        .groupBy("ID", F.month("DATE").alias("month"))
         .agg(
             F.count(F.lit(1)).alias("days"),
             F.avg("temp_max").alias("mean_temp_max"),
@@ -285,3 +292,26 @@ def station_monthly_climate(clean: DataFrame) -> DataFrame:
 
 def station_monthly_climate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_monthly_climate(clean_from(spark, data_dir))
+
+
+def station_climate_anomalies(clean: DataFrame) -> DataFrame:
+    """Each clean station day's departure from its station's mean for that calendar month.
+
+    Positive is warmer or wetter than usual; ``days`` counts the days behind the mean. A
+    window holds one station's days of one calendar month, at most 31 a year.
+    """
+    month = Window.partitionBy("ID", F.month("DATE"))
+    departures = {
+        "temp_max_anomaly": "temp_max",
+        "temp_min_anomaly": "temp_min",
+        "precipitation_anomaly": "Precipitation",
+    }
+    return station_days(clean).select(
+        "*",
+        *[(F.col(c) - F.avg(c).over(month)).alias(name) for name, c in departures.items()],
+        F.count(F.lit(1)).over(month).alias("days"),
+    )
+
+
+def station_climate_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_climate_anomalies(clean_from(spark, data_dir))

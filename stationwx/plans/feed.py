@@ -15,9 +15,9 @@ from stationwx.operators.feed import (
 )
 from stationwx.plans.catalog import station_catalog
 from stationwx.plans.cleaning import clean_observations
-from stationwx.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
-from stationwx.session import new_run_dir
-from stationwx.sources.csv import write_csv
+from stationwx.schemas import CLEAN_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
+from stationwx.session import checkpointed, new_run_dir
+from stationwx.sources.csv import read_csv, write_csv
 from stationwx.sources.partitioned import rebalanced, upsert_partitions
 from stationwx.sources.tables import read_table
 
@@ -92,7 +92,7 @@ def clean_merged_observations_job(
     (without coordinates). Written as headered CSV, replacing earlier output.
     """
     out_dir = out_dir or new_run_dir(spark, "clean_merged_observations")
-    merged = merge_feed_into_observations(read_table(spark, data_dir, "observations"), read_feed(spark, data_dir))
-    clean = clean_observations(merged, station_catalog(spark, data_dir))
-    write_csv(clean, out_dir)
-    return clean
+    obs, feed = read_table(spark, data_dir, "observations"), read_feed(spark, data_dir)
+    merged = checkpointed(merge_daily_into_observations(obs, checkpointed(daily_wide(feed))))
+    write_csv(clean_observations(merged, station_catalog(spark, data_dir)), out_dir)
+    return read_csv(spark, out_dir, schema=CLEAN_SCHEMA)

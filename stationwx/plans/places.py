@@ -10,6 +10,7 @@ from stationwx.operators.nearest import nearest_place
 from stationwx.operators.validation import COORDINATES
 from stationwx.plans.cleaning import clean_from
 from stationwx.schemas import CLEAN_COLUMNS
+from stationwx.session import checkpointed
 from stationwx.sources.tables import read_observations, read_table
 
 MAX_KM = 25.0
@@ -33,5 +34,5 @@ def geocode(clean: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def geocode_clean_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean observations with the nearest place within 25 km of their coordinates."""
-    lookup = nearest_place_job(spark, data_dir)
+    lookup = checkpointed(nearest_place_job(spark, data_dir))
     return geocode(clean_from(spark, data_dir), lookup)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationwx.operators.sampling import sample_rows, split_rows
 from stationwx.plans.cleaning import clean_from
-from stationwx.schemas import CLEAN_COLUMNS, OBSERVATION_COLUMNS, ROW_ID_COLUMNS
+from stationwx.schemas import CLEAN_COLUMNS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, ROW_ID_COLUMNS
 from stationwx.session import new_run_dir
-from stationwx.sources.csv import write_csv
+from stationwx.sources.csv import read_csv, write_csv
 from stationwx.sources.tables import read_observations
 
 SEED = 42
@@ -23,9 +23,8 @@ def extract_sample(obs_with_row_id: DataFrame, fraction: float = 0.01, seed: int
 def extract_sample_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a 1% sample (seed 42) of all observation rows as headered CSV."""
     out_dir = out_dir or new_run_dir(spark, "observation_sample")
-    sample = extract_sample(read_observations(spark, data_dir, with_row_id=True))
-    write_csv(sample, out_dir)
-    return sample
+    write_csv(extract_sample(read_observations(spark, data_dir, with_row_id=True)), out_dir)
+    return read_csv(spark, out_dir, schema=OBSERVATION_SCHEMA)
 
 
 def train_test_split(clean_with_row_id: DataFrame, seed: int = SEED) -> DataFrame:

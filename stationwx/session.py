@@ -35,6 +35,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()``, with the session's checkpoint folder set up first if needed."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for job outputs: ``stationwx.output.dir``, else below the checkpoint folder."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)

@@ -1,14 +1,16 @@
 """Partitioned Parquet tables updated a few partitions at a time.
 
 A batch of changes usually touches a handful of partitions (recent days or
-months). Only those are read, merged with the changes, checkpointed to the shared
-checkpoint folder (which cuts the lineage back to the files about to be replaced)
-and written back with dynamic partition overwrite; the rest of the table is never
-read or rewritten.
+months). Only those are read, merged with the changes, written in full to a pending
+folder beside the table and put in place from there with dynamic partition
+overwrite; the rest of the table is never read or rewritten. A run that stops while
+partitions are being replaced leaves the complete pending copy, and the next run
+puts it in place before it reads anything.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -17,10 +19,13 @@ from pyspark.sql import functions as F
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is no such folder or it has no files yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def partition_values(df: DataFrame, column: str) -> list:
@@ -53,6 +58,29 @@ def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
     )
 
 
+def _file(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, which may be a store that only Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def pending_folder(path: str) -> str:
+    return f"{path.rstrip('/')}-pending"
+
+
+def finish_pending(spark: SparkSession, path: str, column: str) -> None:
+    """Put merged partitions in place that a stopped run has left complete but perhaps unused."""
+    folder, files = _file(spark, pending_folder(path))
+    if not files.exists(folder):
+        return
+    for entry in files.listStatus(folder):
+        copy = entry.getPath().toString()
+        used = _file(spark, f"{copy}/_USED")[0]
+        if files.exists(_file(spark, f"{copy}/_SUCCESS")[0]) and not files.exists(used):
+            overwrite_partitions(spark.read.parquet(copy), path, column)
+            files.create(used).close()
+
+
 def upsert_partitions(
     spark: SparkSession,
     path: str,
@@ -60,13 +88,21 @@ def upsert_partitions(
     column: str,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
 ) -> None:
-    """Rewrite the partitions of ``path`` that ``changes`` touches with ``merge(old, changes)``."""
+    """Rewrite the partitions of ``path`` that ``changes`` touches with ``merge(old, changes)``.
+
+    One writer at a time. Stopped at any point, the next call ends in the same table.
+    """
+    finish_pending(spark, path, column)
     values = partition_values(changes, column)
     if not values:
         return
     old = existing_partitions(spark, path, column, values)
-    merged = merge(old, changes).checkpoint()
-    overwrite_partitions(merged, path, column)
+    copy = f"{pending_folder(path)}/{uuid.uuid4().hex}"
+    rebalanced(merge(old, changes), column).write.parquet(copy)
+    overwrite_partitions(spark.read.parquet(copy), path, column)
+    written, files = _file(spark, copy)
+    files.delete(_file(spark, f"{copy}/_SUCCESS")[0], False)  # a half-deleted copy is never used
+    files.delete(written, True)
 
 
 def append_new_keys(

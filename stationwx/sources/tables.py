@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,8 +17,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def with_source_position(df: DataFrame, file_col: str, row_col: str) -> DataFrame:
-    """Add the file name and the row's position in that file.
+def source_file(table: str) -> Column:
+    """The scanned file's path below the folder ``table``, or its name if ``table`` is the file.
+
+    Tasks give their files the same name in every partition folder, so the name alone
+    would not tell those files apart.
+    """
+    path, below = F.col("_metadata.file_path"), f"/{quote(table.rstrip('/').rsplit('/', 1)[-1])}/"
+    return F.when(F.contains(path, F.lit(below)), F.substring_index(path, below, -1)).otherwise(
+        F.col("_metadata.file_name")
+    )
+
+
+def with_source_position(df: DataFrame, table: str, file_col: str, row_col: str) -> DataFrame:
+    """Add the row's file, named below the folder ``table``, and its position in that file.
 
     The pair identifies a row independently of how Spark splits the files into
     tasks, so hash-based sampling gives the same answer on any cluster. ``df`` must
@@ -24,7 +38,7 @@ def with_source_position(df: DataFrame, file_col: str, row_col: str) -> DataFram
     """
     return df.select(
         "*",
-        F.col("_metadata.file_name").alias(file_col),
+        source_file(table).alias(file_col),
         F.col("_metadata.row_index").alias(row_col),
     )
 
@@ -35,7 +49,7 @@ def read_observations(
     """The observation table; with ``with_row_id`` also ``_src_file`` and ``_src_row``."""
     df = read_table(spark, data_dir, "observations")
     if with_row_id:
-        df = with_source_position(df, "_src_file", "_src_row")
+        df = with_source_position(df, table_path(data_dir, "observations"), "_src_file", "_src_row")
     return df
 
 
@@ -47,7 +61,7 @@ def read_station_lines(
     if with_line_no:
         df = df.select(
             "*",
-            F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias(
+            F.xxhash64(source_file(table_path(data_dir, "station_lines")), F.col("_metadata.row_index")).alias(
                 "_cat_line"
             ),
         )

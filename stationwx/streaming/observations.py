@@ -19,7 +19,7 @@ from stationwx.streaming.common import parquet_stream, run_available, table_stre
 
 def observation_stream(spark: SparkSession, source: str, with_row_id: bool = False) -> DataFrame:
     stream = parquet_stream(spark, source, OBSERVATION_SCHEMA)
-    return with_source_position(stream, "_src_file", "_src_row") if with_row_id else stream
+    return with_source_position(stream, source, "_src_file", "_src_row") if with_row_id else stream
 
 
 def append_to_files(stream: DataFrame, sink: str, checkpoint: str) -> None:
@@ -30,19 +30,18 @@ def append_to_files(stream: DataFrame, sink: str, checkpoint: str) -> None:
 def running_station_count(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Keep the count of distinct coordinate pairs seen so far in a one-row table.
 
-    The stream keeps the distinct pairs (about one per station) as state; each
-    batch rewrites the one-row result, so replays are harmless.
+    The stream keeps the distinct pairs (about one per station) as state. Grouping combines
+    in every task before the shuffle, so a station with a large share of the rows sends one
+    row per task. Each batch rewrites the one-row result, so replays are harmless.
     """
     counts = (
         observation_stream(spark, source)
-        .select("Latitude", "Longitude")
-        .dropDuplicates(["Latitude", "Longitude"])
-        .groupBy()
-        .agg(F.count(F.lit(1)).alias("stations"))
+        .groupBy("Latitude", "Longitude")
+        .agg(F.count(F.lit(1)).alias("readings"))
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.agg(F.count(F.lit(1)).alias("stations")).write.mode("overwrite").parquet(sink)
 
     run_available(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
 

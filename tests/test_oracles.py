@@ -60,3 +60,13 @@ def test_monthly_climate_matches_sql(spark, request, folder):
     for key, (days, *means) in got.items():
         assert days == expected[key][0]
         assert means == pytest.approx(list(expected[key][1:]), rel=1e-9, abs=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_climate_anomalies_match_sql(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    expected = {(r[0], r[1]): r[2:] for r in duck_for(data).execute(sql_text("station_climate_anomalies")).fetchall()}
+    got = {(r[0], r[1]): tuple(r[2:]) for r in cleaning.station_climate_anomalies_job(spark, data).collect()}
+    assert set(got) == set(expected)
+    for key, values in got.items():
+        assert values == pytest.approx(expected[key], rel=1e-9, abs=1e-6)
