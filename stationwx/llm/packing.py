@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +28,17 @@ from stationwx.llm.common import running_totals, stored
 
 WINDOW = 2048
 CLASSES = 256
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+
+_MARKS = ".,;:!?&%$#*|"
 
 
 class WordIds(dict):
-    """Token ids of white-space separated words as packed integers, computed on first use.
+    """Token ids of words as packed integers, computed on first use.
 
     Words are UTF-8 bytes between ASCII white space. It suits tokenizers that never join text
-    across white space. A full stop or comma after a letter is a token of its own there, so
-    both parts are looked up separately.
+    across white space and separate letters from the marks behind them, so a word and its
+    marks are looked up separately.
     """
 
     def __init__(self, path: str, dtype: str):
@@ -44,18 +47,23 @@ class WordIds(dict):
         self.dtype = dtype
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        text = word.decode()
+        bare = text.rstrip(_MARKS)
+        # The lower-case form of this one letter ends in a mark of its own.
+        if len(bare) < len(text) and bare[-1:].isalpha() and bare[-1] != "İ":
+            ids = self[bare.encode()] + self[text[len(bare) :].encode()]
         else:
-            encoded = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            encoded = self.tokenizer.encode(text, add_special_tokens=False).ids
             ids = np.array(encoded, self.dtype).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids
+        if len(self) < CACHED_WORDS:  # frequent words come early
+            self[word] = ids
         return ids
 
 
-_word_ids: dict[str, WordIds] = {}
+@cache
+def word_ids(tokenizer_file: str, dtype: str) -> WordIds:
+    """The worker's table of words, which its tasks share."""
+    return WordIds(tokenizer_file, dtype)
 
 
 def _id_type(tokenizer_file: str) -> str:
@@ -70,7 +78,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, dtype: str) -> D
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = _word_ids.setdefault(tokenizer_file, WordIds(tokenizer_file, dtype))
+        words = word_ids(tokenizer_file, dtype)
         row_id = TaskContext.get().partitionId() << 40
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
