@@ -31,7 +31,7 @@ LIFT = 20
 LEAST_VOTES = 0.25
 VOTE_SHARE = 0.001
 LEVEL = 12
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 THRESHOLD = 0.7
 
 #: Two bytes a character: a reference then saves more than it costs even for short words.
@@ -79,9 +79,6 @@ class WordDistances(dict):
         return found
 
 
-_distances: dict[tuple, WordDistances] = {}
-
-
 def farthest_window(text: str | None, distances: WordDistances) -> int:
     """The largest distance of any window of the text."""
     words = (text or "").lower().split()
@@ -104,11 +101,7 @@ def farthest_windows(docs: DataFrame, toxic: list[str], ordinary: list[str]) ->
     schema = ", ".join(f"`{c}` {t}" for c, t in docs.select(*names).dtypes)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = (hash(tuple(shared.value[0])), len(shared.value[1]))
-        if key not in _distances:
-            _distances.clear()
-            _distances[key] = WordDistances(*shared.value)
-        distances = _distances[key]
+        distances = WordDistances(*shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
