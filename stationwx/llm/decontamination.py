@@ -118,6 +118,18 @@ class ItemIndex:
                     yield (int(likely[k]), *self.owners[order[at]])
 
 
+def _single_spaced(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts as ``fold`` writes them, their offsets, and where each byte left stood in ``raw``.
+
+    A text may keep one space at either end.
+    """
+    data = _FOLD[raw]
+    kept = np.ones(len(data), bool)
+    kept[1:] = (data[1:] != _SPACE) | (data[:-1] != _SPACE)
+    before = np.concatenate([[0], np.cumsum(kept)])
+    return data[kept], before[offsets], np.flatnonzero(kept)
+
+
 def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     inner = data != _SPACE
     begins = np.zeros(len(data) + 1, bool)
@@ -128,11 +140,12 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _search(index: ItemIndex, text: pa.Array) -> Iterator[tuple[int, int, int, int]]:
     """``(row, item_id, start, edits)`` of every item found in a column of texts, once per row."""
-    for row, raw, offsets in text_slices(text):
+    for row, raw, raw_offsets in text_slices(text):
         if not len(raw):
             continue
-        data = np.concatenate([_FOLD[raw], np.full(STEPS, _SPACE, np.uint8)])
-        starts = _word_starts(data[: len(raw)], offsets)
+        data, offsets, places = _single_spaced(raw, raw_offsets)
+        starts = _word_starts(data, offsets)
+        data = np.concatenate([data, np.full(STEPS, _SPACE, np.uint8)])
         owner = np.searchsorted(offsets, starts, "right") - 1
         found, tried = set(), set()
         for window, number, place in index.candidates(embedded_hashes(data, starts)):
@@ -146,10 +159,11 @@ def _search(index: ItemIndex, text: pa.Array) -> Iterator[tuple[int, int, int, i
             tried.add(region)
             low = max(int(offsets[doc]), first - 2 * slack)
             high = min(int(offsets[doc + 1]), first + len(item) + 2 * slack)
-            edits = edit_distance_within(item, b" ".join(data[low:high].tobytes().split()))
+            edits = edit_distance_within(item, data[low:high].tobytes())
             if edits <= MAX_EDITS * len(item):
                 found.add((doc, number))
-                yield row + doc, item_id, max(0, first - int(offsets[doc])), edits
+                start = int(places[max(first, int(offsets[doc]))] - raw_offsets[doc])
+                yield row + doc, item_id, start, edits
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

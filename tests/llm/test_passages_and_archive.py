@@ -54,6 +54,21 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark, documents):
     assert decontamination.find_benchmark_items(documents(rows), benchmark.where("false")).count() == 0
 
 
+def test_white_space_in_documents_does_not_count(spark, documents):
+    rng = random.Random(15)
+    items = [(i, sentence(rng, rng.randint(12, 60))) for i in range(40)]
+    rows = [
+        (100 * k + i, f"{sentence(rng, 30)}{gap}\n{text.replace(' ', gap)}\n{sentence(rng, 30)}")
+        for k, gap in enumerate(["  ", "    ", "\n\t\t", " " * 40])
+        for i, text in items
+    ]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontamination.find_benchmark_items(documents(rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == {(i, i % 100, 0) for i, _ in rows}
+    texts = dict(rows)
+    assert all(texts[r["doc_id"]][r["start"] :].startswith(items[r["item_id"]][1].split()[0]) for r in found)
+
+
 def test_items_in_several_blocks(spark, documents, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 3)
     rng = random.Random(11)
