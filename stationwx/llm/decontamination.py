@@ -8,7 +8,7 @@ texts with few edits between them soon walk in step again and differ in few outp
 Every word start of every document opens a window that is embedded, and so are several
 segments of every benchmark item, one after another, so that edits in one leave the others
 intact. A hash of a few sampled outputs is compared with the items' hashes, several times
-with other samples. A match places the item against an item-sized window of the document,
+with other samples and other walks, as many as ``RECALL`` takes. A match places the item against an item-sized window of the document,
 where the exact edit distance decides.
 
 Items are compared in blocks of bounded size, each against all documents.
@@ -16,6 +16,7 @@ Items are compared in blocks of bounded size, each against all documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,36 +29,45 @@ from stationwx.llm.words import mix, text_slices
 
 STEPS = 48
 SAMPLES = 4
-SAMPLED = 14
+SAMPLED = 16
 BLOCK_ITEMS = 20_000
 MAX_EDITS = 0.2
 
+#: Share of short items (80 to 170 bytes) with ``MAX_EDITS`` random edits that one walk finds, as
+#: measured, and the share that all walks together are to find. Longer items are found more often.
+WALK_RECALL = 0.483
+RECALL = 0.99
+WALKS = math.ceil(math.log(1 - RECALL) / math.log(1 - WALK_RECALL))
+
 _SPACE = 0x20
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[list(range(0x09, 0x0E))] = _SPACE
 _FOLD[ord("A") : ord("Z") + 1] += 32
 
 
-def _walk() -> tuple[np.ndarray, np.ndarray]:
-    """The walk's bit for each step and byte, and which steps each hash samples."""
+def _walks() -> tuple[np.ndarray, np.ndarray]:
+    """Each walk's bit for every step and byte, and which steps each of its hashes samples."""
     random = np.random.default_rng(20)
-    bits = random.integers(0, 2, (STEPS, 256)).astype(np.int32)
-    return bits, np.stack([np.isin(range(STEPS), random.choice(STEPS, SAMPLED, False)) for _ in range(SAMPLES)])
+    bits = random.integers(0, 2, (WALKS, STEPS, 256)).astype(np.int32)
+    picked = [np.isin(range(STEPS), random.choice(STEPS, SAMPLED, False)) for _ in range(WALKS * SAMPLES)]
+    return bits, np.stack(picked).reshape(WALKS, SAMPLES, STEPS)
 
 
-BITS, PICKED = _walk()
+BITS, PICKED = _walks()
 
 
 def embedded_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One hash per sample (rows) of the walk from each start (columns); ``data`` is padded."""
-    at = starts.astype(np.int32)
-    hashes = np.zeros((SAMPLES, len(at)), np.uint32)
-    for step in range(STEPS):
-        char = data[at]
-        for sample in np.flatnonzero(PICKED[:, step]):
-            hashes[sample] = hashes[sample] * np.uint32(0x01000193) + char
-        at += BITS[step][char]
-    return hashes
+    """One hash per walk and sample (rows) from each start (columns); ``data`` is padded."""
+    hashes = np.zeros((WALKS, SAMPLES, len(starts)), np.uint32)
+    for bits, picked, row in zip(BITS, PICKED, hashes):
+        at = starts.astype(np.int32)
+        for step in range(int(np.flatnonzero(picked.any(axis=0))[-1]) + 1):
+            char = data[at]
+            for sample in np.flatnonzero(picked[:, step]):
+                row[sample] *= np.uint32(0x01000193)
+                row[sample] += char
+            at += bits[step][char]
+    return hashes.reshape(WALKS * SAMPLES, len(starts))
 
 
 def fold(text: str) -> bytes:
@@ -105,17 +115,18 @@ class ItemIndex:
             present = np.zeros(1 << 20, bool)
             present[row >> np.uint32(12)] = True
             self.tables.append((row[order], order, present))
-        self.owners = owners
+        self.owners = np.array(owners, np.int64)
 
-    def candidates(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(window, item, place)`` wherever a window shares a hash with an item's segment."""
+    def candidates(self, hashes: np.ndarray) -> np.ndarray:
+        """Rows of window, item and place wherever a window shares a hash with an item's segment."""
+        found = [np.zeros((0, 3), np.int64)]
         for row, (known, order, present) in zip(hashes, self.tables):
             likely = np.flatnonzero(present[row >> np.uint32(12)])
             low = np.searchsorted(known, row[likely], "left")
-            high = np.searchsorted(known, row[likely], "right")
-            for k in np.flatnonzero(high > low).tolist():
-                for at in range(low[k], high[k]):
-                    yield (int(likely[k]), *self.owners[order[at]])
+            counts = np.searchsorted(known, row[likely], "right") - low
+            at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+            found.append(np.column_stack([np.repeat(likely, counts), self.owners[order[at]]]))
+        return np.concatenate(found)
 
 
 def _single_spaced(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,11 +158,13 @@ def _search(index: ItemIndex, text: pa.Array) -> Iterator[tuple[int, int, int, i
         starts = _word_starts(data, offsets)
         data = np.concatenate([data, np.full(STEPS, _SPACE, np.uint8)])
         owner = np.searchsorted(offsets, starts, "right") - 1
+        window, number, place = index.candidates(embedded_hashes(data, starts)).T
+        placed = np.column_stack([owner[window], number, starts[window] - place])
+        placed, votes = np.unique(placed, axis=0, return_counts=True)
+        placed = placed[np.argsort(-votes, kind="stable")]
         found, tried = set(), set()
-        for window, number, place in index.candidates(embedded_hashes(data, starts)):
+        for doc, number, first in placed.tolist():
             item_id, item = index.items[number]
-            doc = int(owner[window])
-            first = int(starts[window]) - place
             slack = int(MAX_EDITS * len(item)) + 1
             region = (doc, number, first // slack)
             if (doc, number) in found or region in tried:

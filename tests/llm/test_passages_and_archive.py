@@ -54,6 +54,22 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark, documents):
     assert decontamination.find_benchmark_items(documents(rows), benchmark.where("false")).count() == 0
 
 
+def test_items_are_found_up_to_the_most_edits(spark, documents):
+    rng = random.Random(16)
+    items = [(i, sentence(rng, rng.randint(20, 60))) for i in range(100)]
+    rows = []
+    for i, text in items:
+        for copy, share in enumerate((0.1, 0.15, decontamination.MAX_EDITS)):
+            letters = list(text)
+            for at in rng.sample(range(len(text)), int(share * len(text))):
+                letters[at] = rng.choice(["", rng.choice("xyz"), letters[at] + rng.choice("xyz")])
+            rows.append((1000 * copy + i, f"{sentence(rng, 30)} {''.join(letters)} {sentence(rng, 30)}"))
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_benchmark_items(documents(rows), benchmark).collect()}
+    for copy in range(3):
+        assert sum((1000 * copy + i, i) in found for i, _ in items) >= 97
+
+
 def test_white_space_in_documents_does_not_count(spark, documents):
     rng = random.Random(15)
     items = [(i, sentence(rng, rng.randint(12, 60))) for i in range(40)]
