@@ -114,6 +114,12 @@ def farthest_windows(docs: DataFrame, toxic: list[str], ordinary: list[str]) ->
     return docs.select(*names, "text").mapInArrow(measure, f"{schema}, distance int")
 
 
+def one_row_per_text(sample: DataFrame) -> DataFrame:
+    """``sample`` with copies of a text made one row, which takes the label most of them have."""
+    label = (F.avg("label") >= 0.5).cast("int").alias("label")
+    return sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), label).select("doc_id", "text", "label")
+
+
 def train_dictionaries(sample: DataFrame) -> tuple[list[str], list[str]]:
     """Telling words of toxic texts and frequent words of ordinary ones, the best last.
 
@@ -164,10 +170,10 @@ def score_toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame) -> D
 
     Returns ``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``THRESHOLD`` on). Null and
     empty texts have no window and get the score of distance 0. Without labelled texts every
-    score is low. The fit uses at most a bounded sample of labelled rows; see
-    ``labelled_sample``.
+    score is low. The fit uses at most a bounded sample of labelled rows, see
+    ``labelled_sample``, and copies of a text count once in it.
     """
-    sample = stored(labelled_sample(training, labels, "toxic"), "toxic-sample")
+    sample = stored(one_row_per_text(labelled_sample(training, labels, "toxic")), "toxic-sample")
     toxic, ordinary = train_dictionaries(sample)
     levels = calibrate(farthest_windows(sample, toxic, ordinary))
     measured = farthest_windows(docs.select("doc_id", "text"), toxic, ordinary)

@@ -101,6 +101,22 @@ def test_classifiers_take_odd_rows(spark, documents, scorer, label):
     assert scorer(docs.where("false"), docs, labels).count() == 0
 
 
+def test_copies_of_a_toxic_text_do_not_hide_the_others(spark, documents):
+    rng = random.Random(17)
+    plain, telling = sentence(rng, 400).split(), [f"slur{i}" for i in range(30)]  # made-up words
+
+    def toxic_text():
+        words = rng.choices(plain, k=30) + rng.sample(telling, 4)
+        return " ".join(rng.sample(words, len(words)))
+
+    texts = [toxic_text() for _ in range(60)] + ["copied " + sentence(rng, 30)] * 3000
+    texts += [" ".join(rng.choices(plain, k=40)) for _ in range(300)]
+    labels = spark.createDataFrame([(i, int(i < 3060)) for i in range(len(texts))], "doc_id bigint, toxic int")
+    fresh = [(i, toxic_text() if i % 2 else " ".join(rng.choices(plain, k=40))) for i in range(100)]
+    found = toxicity.score_toxicity(documents(fresh), documents(list(enumerate(texts))), labels).collect()
+    assert all(r["predicted"] == r["doc_id"] % 2 for r in found)
+
+
 def test_toxic_filter_keeps_columns(spark, documents):
     docs = documents([(1, "fine"), (None, None)])
     labels = spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int")
