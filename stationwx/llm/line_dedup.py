@@ -1,12 +1,14 @@
-"""Repeated passages removed by winnowing over line hashes.
+"""Repeated passages removed by fingerprints of line runs.
 
-Each line becomes a hash. In every window of ``WINDOW`` lines the smallest hash is a
-fingerprint, so any repeated run that long shares one; a line long enough to be a passage
-by itself always is one. Each fingerprint is joined with its first occurrence in the table,
-never with all others, so a line in a third of the documents adds one row per occurrence.
-A match fixes how far two documents are shifted against each other; along that shift all
-equal lines join into runs, which extends the match both ways. Runs of at least
-``MIN_WORDS`` words are deleted wherever they are not the first occurrence.
+Texts are cut into lines, and lines into sentences. Blank lines belong to the piece before
+them. From every piece on, and back from every piece, the shortest run of pieces with at
+least ``MIN_WORDS`` words is a fingerprint. Every piece of a longer repeated passage lies in
+such a run within the passage, so a run that occurred earlier is all there is to look for:
+passages are found whole wherever else their first pieces stand, and none is missed.
+
+Each fingerprint is joined with its first occurrence in the table, never with all others,
+so a passage in a third of the documents adds one row per occurrence. Passages are deleted
+wherever they are not the first occurrence.
 
 Everything is DataFrame operations on hashes; texts are only read to hash and to rebuild.
 """
@@ -18,109 +20,92 @@ from pyspark.sql import functions as F
 
 from stationwx.llm.common import stored
 
-WINDOW = 3
 MIN_WORDS = 50
 
+#: After a line break if the next line is not blank, and between sentences.
+_CUTS = r"(?<=\n)(?![^\S\n]*(?:\n|$))|(?<=[.!?] )(?=\S)|(?<=[。！？])(?=\S)"
 
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
-
-
-def _fingerprints(window: int) -> Column:
-    """Positions of window minima in ``lines``, and of lines that are a passage themselves."""
-    last = F.greatest(F.size("lines") - window, F.lit(0))
-    minima = F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.array_min(
-            F.transform(
-                F.slice("lines", i + 1, F.lit(window)),
-                lambda line, k: F.struct(line["hash"].alias("hash"), (i + k).alias("at")),
-            )
-        )["at"],
-    )
-    places = F.transform("lines", lambda line, i: F.when(line["words"] >= MIN_WORDS, i))
-    return F.array_distinct(F.array_compact(F.concat(minima, places)))
 
+def _pieces(text: Column) -> Column:
+    """Lines and sentences of a text, which together are the text again."""
+    return F.split(F.coalesce(text, F.lit("")), _CUTS)
 
-def repeated_runs(docs: DataFrame, window: int = WINDOW, min_words: int = MIN_WORDS) -> DataFrame:
-    """Line runs of ``docs`` (``row_key``, ``doc_id``, ``text``) that occurred earlier.
 
-    Returns ``row_key``, ``first_line``, ``last_line`` (from 0) and ``words``. Earlier means in a
-    document with a smaller id, or further up in the same document.
-    """
+def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
+    """Shortest runs of ``min_words`` words from and back from every piece, with their ``hash``."""
     hashed = F.transform(
-        _lines(F.col("text")),
-        lambda line: F.struct(
-            F.xxhash64(F.trim(line)).alias("hash"),
-            (F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words"),
+        _pieces(F.col("text")),
+        lambda piece: F.struct(
+            F.xxhash64(F.regexp_replace(piece, r"^\s+|\s+$", "")).alias("hash"),
+            F.regexp_count(piece, F.lit(r"\S+")).alias("words"),
         ),
     )
-    table = stored(docs.select("row_key", "doc_id", hashed.alias("lines")), "line-hashes")
-    marks = table.select("row_key", "doc_id", "lines", F.explode(_fingerprints(window)).alias("at")).select(
-        "row_key", "doc_id", "at", F.element_at("lines", F.col("at") + 1)["hash"].alias("hash")
+    pieces = (
+        docs.select("row_key", "doc_id", F.posexplode(hashed).alias("at", "piece"))
+        .select("row_key", "doc_id", "at", "piece.*")
+        .where("words > 0")
+        .repartition("row_key")
+        .dropDuplicates(["row_key", "at"])
     )
-    marks = stored(marks, "line-fingerprints")
-    first = marks.groupBy("hash").agg(
-        F.min(F.struct("doc_id", "row_key", "at")).alias("source"), F.count("*").alias("seen")
+    document = Window.partitionBy("row_key")
+    placed = pieces.withColumn("end", F.sum("words").over(document.orderBy("at"))).withColumn(
+        "start", F.col("end") - F.col("words")
     )
-    shifts = (
-        marks.join(first.where("seen > 1"), "hash")
-        .where((F.col("row_key") != F.col("source.row_key")) | (F.col("at") != F.col("source.at")))
-        .select(
-            "row_key", F.col("source.row_key").alias("source_key"), (F.col("at") - F.col("source.at")).alias("shift")
+    onward = document.orderBy("start").rangeBetween(0, min_words - 1)
+    back = document.orderBy("end").rangeBetween(1 - min_words, 0)
+    runs = [
+        F.struct(
+            F.min("at").over(frame).alias("first"),
+            F.max("at").over(frame).alias("last"),
+            F.sum("words").over(frame).alias("words"),
+            F.xxhash64(F.collect_list("hash").over(frame)).alias("hash"),
         )
-        .distinct()
-    )
-    once = table.dropDuplicates(["row_key"]).select("row_key", "lines")
-    sources = once.select(F.col("row_key").alias("source_key"), F.col("lines").alias("source_lines"))
-    matched = F.filter(
-        F.transform(
-            "lines",
-            lambda line, i: F.struct(
-                i.alias("at"),
-                line["words"].alias("words"),
-                F.coalesce(
-                    line["hash"] == F.get("source_lines", i - F.col("shift"))["hash"], F.lit(False)
-                ).alias("equal"),
-            ),
-        ),
-        lambda line: line["equal"],
+        for frame in (onward, back)
+    ]
+    return (
+        placed.select("row_key", "doc_id", F.array(*runs).alias("runs"))
+        .select("row_key", "doc_id", F.explode(F.array_distinct("runs")).alias("run"))
+        .select("row_key", "doc_id", "run.*")
+        .where(F.col("words") >= min_words)
+        .drop("words")
     )
-    pair = ["row_key", "source_key", "shift"]
-    lines = (
-        shifts.join(once, "row_key")
-        .join(sources, "source_key")
-        .select(*pair, F.explode(matched).alias("line"))
-        .select(*pair, "line.at", "line.words")
+
+
+def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Runs of ``min_words`` words in ``docs`` (``row_key``, ``doc_id``, ``text``) that occurred earlier.
+
+    Returns ``row_key``, ``first`` and ``last`` (pieces from 0); longer passages are covered by
+    several runs. Earlier means in a document with a smaller id, or further up in the same
+    document without sharing a piece.
+    """
+    marks = stored(_fingerprints(docs, min_words), "line-fingerprints")
+    sources = marks.groupBy("hash").agg(
+        F.min(F.struct("doc_id", "row_key", "first", "last")).alias("source"), F.count("*").alias("seen")
     )
-    run = F.col("at") - F.row_number().over(Window.partitionBy(*pair).orderBy("at"))
     return (
-        lines.withColumn("run", run)
-        .groupBy(*pair, "run")
-        .agg(F.min("at").alias("first_line"), F.max("at").alias("last_line"), F.sum("words").alias("words"))
-        .where(F.col("words") >= min_words)
-        .select("row_key", "first_line", "last_line", "words")
-        .distinct()
+        marks.join(sources.where("seen > 1"), "hash")
+        .where((F.col("row_key") != F.col("source.row_key")) | (F.col("first") > F.col("source.last")))
+        .select("row_key", "first", "last")
     )
 
 
-def drop_repeated_lines(
-    docs: DataFrame, window: int = WINDOW, min_words: int = MIN_WORDS
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id`` and ``text`` of all documents, without passages that occurred earlier.
 
-    ``removed_lines`` counts the lines deleted from a document. A document that is a copy of an earlier one becomes empty. Null texts stay null. Rows
-    that agree in id and text are one document and keep the same lines. Other columns are ignored.
+    ``removed_lines`` counts the lines deleted from a document, or sentences where a line has
+    several. A document that is a copy of an earlier one becomes empty. Null texts stay null.
+    Rows that agree in id and text are one document and keep the same lines. Other columns are
+    ignored. Passages are found by whole lines and sentences.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     gone = (
-        repeated_runs(docs, window, min_words)
-        .select("row_key", F.explode(F.sequence("first_line", "last_line")).alias("at"))
+        repeated_runs(docs, min_words)
+        .select("row_key", F.explode(F.sequence("first", "last")).alias("at"))
         .groupBy("row_key")
         .agg(F.collect_set("at").alias("gone"))
     )
-    kept = F.filter(_lines(F.col("text")), lambda line, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    kept = F.array_join(F.filter(_pieces(F.col("text")), lambda piece, i: ~F.array_contains("gone", i)), "")
+    text = F.when(F.col("gone").isNull(), F.col("text")).when(kept.rlike(r"\S"), kept).otherwise("")
     return docs.join(gone, "row_key", "left").select(
         "doc_id", text.alias("text"), F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines")
     )

@@ -123,6 +123,17 @@ def test_passage_repeated_within_a_document(documents):
     assert line_dedup.drop_repeated_lines(documents([])).count() == 0
 
 
+def test_passages_are_found_whatever_stands_around_their_first_lines(documents):
+    rng = random.Random(18)
+    lines = [sentence(rng, 12) for _ in range(6)]
+    passage = "\n\n".join(lines)
+    rows = [(i, f"{line}\n\n{sentence(rng, 9)}\n") for i, line in enumerate(lines)]  # each line alone, earlier
+    rows += [(i, f"{sentence(rng, 9)}\n\n{passage}\n\n{sentence(rng, 9)}") for i in (10, 11, 12)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(rows)).collect()}
+    for i, text in rows:
+        assert found[i] == (text.replace(f"{passage}\n\n", "") if i > 10 else text)
+
+
 RECORDS = (
     "record_id bigint, url string, captured_at timestamp, kind string, headers map<string,string>,"
     " body string, status string"
