@@ -134,6 +134,17 @@ def test_passages_are_found_whatever_stands_around_their_first_lines(documents):
         assert found[i] == (text.replace(f"{passage}\n\n", "") if i > 10 else text)
 
 
+def test_passages_of_two_lines_or_within_a_line(documents):
+    rng = random.Random(19)
+    pair = f"{sentence(rng, 30)}\n{sentence(rng, 30)}\n"
+    inner = f"{sentence(rng, 30)}. {sentence(rng, 30)}. "
+    rows = [(2 * i, f"{sentence(rng, 9)}\n{pair}{sentence(rng, 9)}") for i in range(20)]
+    rows += [(2 * i + 1, f"{sentence(rng, 9)}. {inner}{sentence(rng, 9)}") for i in range(20)]
+    found = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(documents(rows)).collect()}
+    for i, text in rows:
+        assert found[i] == (text.replace(pair, "").replace(inner, "") if i > 1 else text)
+
+
 RECORDS = (
     "record_id bigint, url string, captured_at timestamp, kind string, headers map<string,string>,"
     " body string, status string"
