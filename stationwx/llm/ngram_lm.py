@@ -1,9 +1,8 @@
 """An n-gram language model compiled into a weighted backoff automaton.
 
-Training counts every word of the training texts. The model adds the longer n-grams that
-make up at least ``ARC_SHARE`` of all tokens, so there are at most ``1 / ARC_SHARE`` of each
-order however large the corpus is; an n-gram can only be that frequent if its parts are,
-so each order is counted among extensions of the one before.
+Training counts every word of the training texts and keeps the longer n-grams that occur at
+least ``LEAST_COUNT`` times, whatever the size of the corpus. Both stay a distributed table,
+which also says how much of a context's mass its arcs hold.
 
 The contexts are states. A state has an arc for each word seen after it and one failure
 arc to its next shorter context. A text is scored in a single pass from left to right that
@@ -11,8 +10,9 @@ carries the state: while the state has no arc for the word it follows the failur
 adds its weight, and at the root the word's own probability counts.
 
 Discounted counts are interpolated with the shorter context, and the mass taken from single
-words goes to one unknown word, so probabilities sum to one. Frequent words are scored from
-a table of bounded size that every task has; counts of the others are joined.
+words goes to one unknown word, so probabilities sum to one. Texts are scored in runs of
+bounded size. Each run is joined with the counts of the n-grams in it, which make up the part
+of the automaton that its texts can reach.
 """
 
 from __future__ import annotations
@@ -27,10 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationwx.llm.common import stored
-from stationwx.llm.words import hash_words, text_slices
+from stationwx.llm.words import combine, hash_words, text_slices
 
-WORD_SHARE = 5e-7
-ARC_SHARE = 1e-5
+LEAST_COUNT = 2
 ORDER = 3
 DISCOUNT = 0.75
 HELD_ENTRIES = 2_000_000
@@ -98,19 +97,24 @@ def _word_ids(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(words[at] == hashes, at + 1, 0)
 
 
-def _grams(ids: np.ndarray, bounds: np.ndarray, order: int, end: int) -> np.ndarray:
-    """Packed n-grams of known words within texts, each text preceded by an end."""
-    led = np.insert(ids, bounds[:-1], end)
-    starts = bounds[:-1] + np.arange(len(bounds) - 1)
-    packed = led[: len(led) - order + 1].astype(np.int64)
-    whole = packed > 0
+def _grams(hashes: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the n-grams within texts, each text led by an end, and where they start.
+
+    Places count in the words with those leading ends. A single word's key is its hash.
+    """
+    led = _led(hashes, bounds)
+    keys = combine(led, order) if order > 1 else led
+    whole = np.ones(len(keys), bool)
+    starts = bounds[1:-1] + np.arange(1, len(bounds) - 1)
     for k in range(1, order):
-        following = led[k : len(led) - order + 1 + k]
-        packed = packed << _ID_BITS | following
-        whole &= following > 0
-        crossing = starts[1:] - k
+        crossing = starts - k
         whole[crossing[(crossing >= 0) & (crossing < len(whole))]] = False
-    return packed[whole]
+    at = np.flatnonzero(whole)
+    return keys[at], at
+
+
+def _led(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.insert(hashes, bounds[:-1], np.uint64(END))
 
 
 @dataclass
@@ -143,12 +147,18 @@ class Automaton:
 
 
 def compile_automaton(
-    words: np.ndarray, root: np.ndarray, counts: dict[int, int], grams: list[dict[int, int]]
+    words: np.ndarray,
+    root: np.ndarray,
+    counts: dict[int, int],
+    grams: list[dict[int, int]],
+    held: list[dict[int, float]] | None = None,
 ) -> Automaton:
     """Build the automaton from counts of frequent n-grams, shorter ones first.
 
     ``words`` are sorted hashes, ``root`` their log10 probabilities, ``counts`` the counts
-    of single words by id and ``grams`` those of packed bigrams, trigrams and so on.
+    of single words by id and ``grams`` those of packed bigrams, trigrams and so on. If these
+    are only some of a model's n-grams, ``held`` has the discounted counts of all arcs of each
+    context, for the contexts of each level.
     """
     end = int(_word_ids(np.array([END], np.uint64), words)[0])
     root = [0.0, *root.tolist()]
@@ -159,7 +169,9 @@ def compile_automaton(
     for n, level in enumerate(grams, 2):
         shorter = (1 << _ID_BITS * (n - 1)) - 1
         kept: dict[int, float] = {}
-        for gram, count in level.items():
+        if held is not None:
+            kept = {context: total / contexts[context] for context, total in held[n - 2].items()}
+        for gram, count in level.items() if held is None else ():
             context = gram >> _ID_BITS
             kept[context] = kept.get(context, 0.0) + (count - DISCOUNT) / contexts[context]
         mass = {context: max(1.0 - share, 1e-9) for context, share in kept.items()}
@@ -189,6 +201,78 @@ def _backed_off(gram: int, n: int, probability: dict[int, float], fallback: dict
     return weight * probability[gram]
 
 
+def count_grams(docs: DataFrame) -> DataFrame:
+    """``key``, ``context`` (the key without the last word) and count ``n`` of the n-grams kept."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                hashes, bounds = _with_ends(data, offsets)
+                led = _led(hashes, bounds)
+                for order in range(2, ORDER + 1):
+                    keys, at = _grams(hashes, bounds, order)
+                    contexts = combine(led, order - 1) if order > 2 else led
+                    held.append((keys, contexts[at]))
+                    size += len(keys)
+                if size > HELD_ENTRIES:
+                    yield from summed(held)
+                    held, size = [], 0
+        if held:
+            yield from summed(held)
+
+    def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, contexts = (np.concatenate(x) for x in zip(*held))
+        keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+        columns = [keys.view(np.int64), contexts[first].view(np.int64), n]
+        for i in range(0, len(keys), 100_000):
+            part = [pa.array(c[i : i + 100_000]) for c in columns]
+            yield pa.RecordBatch.from_arrays(part, ["key", "context", "n"])
+
+    partial = docs.select("text").mapInArrow(count, "key bigint, context bigint, n bigint")
+    counts = partial.groupBy("key").agg(F.min("context").alias("context"), F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= LEAST_COUNT)
+
+
+def _text_runs(docs: DataFrame) -> DataFrame:
+    """Runs of texts as word hashes, with the texts' ids and bounds."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for row, data, offsets in text_slices(batch.column(1)):
+                hashes, bounds = _with_ends(data, offsets)
+                ids = batch.column(0).slice(row, len(offsets) - 1).to_pylist()
+                columns = [
+                    pa.array([run]),
+                    pa.array([ids], pa.list_(pa.int64())),
+                    pa.array([hashes.tobytes()], pa.binary()),
+                    pa.array([bounds.astype(np.int64).tobytes()], pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["run", "doc_ids", "words", "bounds"])
+                run += 1
+
+    return docs.select("doc_id", "text").mapInArrow(
+        cut, "run bigint, doc_ids array<bigint>, words binary, bounds binary"
+    )
+
+
+def _keys_in_runs(texts: DataFrame) -> DataFrame:
+    """The distinct n-grams of each run: ``run`` and ``key``."""
+
+    def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run, words, bounds in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes, cuts = np.frombuffer(words, np.uint64), np.frombuffer(bounds, np.int64)
+                for order in range(1, ORDER + 1):
+                    found = np.unique(_grams(hashes, cuts, order)[0]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), run, np.int64)), pa.array(found)], ["run", "key"]
+                    )
+
+    return texts.select("run", "words", "bounds").mapInArrow(keys, "run bigint, key bigint")
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every text of ``docs`` (``doc_id``, ``text``) with a model of ``training`` (``text``).
 
@@ -197,7 +281,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     log10 probabilities of the whole text with its end. Null texts count as empty and consist
     of their end. Without training texts every word is unknown. Repeated rows are scored each.
     """
-    spark = docs.sparkSession
     vocabulary = stored(count_words(training), "lm-words")
     totals = vocabulary.agg(
         F.sum("n"), F.count("*"), F.sum((F.col("n") == 1).cast("int")), F.sum((F.col("n") == 2).cast("int"))
@@ -206,106 +289,55 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
     unknown = float(np.log10(discount * types / tokens)) if tokens else 0.0
 
-    frequent = vocabulary.where(F.col("n") >= tokens * WORD_SHARE).toPandas()
-    words = frequent["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, n = words[order], frequent["n"].to_numpy(np.int64)[order]
-    if not len(words):  # a table of one word that no text has
-        words, n = np.zeros(1, np.uint64), np.ones(1, np.int64)
-    counts = dict(enumerate(n.tolist(), 1))
-    end = int(_word_ids(np.array([END], np.uint64), words)[0])
-
-    grams: list[dict[int, int]] = []
-    known = np.flatnonzero(n >= tokens * ARC_SHARE) + 1
-    for size in range(2, ORDER + 1):
-        found = _count_grams(training, spark.sparkContext.broadcast((words, known)), size, end)
-        rows = found.where(F.col("n") >= max(2, tokens * ARC_SHARE)).toPandas()
-        if rows.empty:
-            break
-        grams.append(dict(zip(rows["key"].tolist(), rows["n"].tolist())))
-        known = np.sort(rows["key"].to_numpy(np.int64))
-    model = compile_automaton(words, np.log10((n - discount) / max(1, tokens)), counts, grams)
-    shared = spark.sparkContext.broadcast((model, np.log10((n + 1) / (tokens + types + 1))))
-
-    def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, base = shared.value
-        base = np.concatenate([[0.0], base])
-        row_id = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for row, data, offsets in text_slices(batch.column(1)):
-                hashes, bounds = _with_ends(data, offsets)
-                ids = _word_ids(hashes, automaton.words)
-                listed, size = ids.tolist(), len(offsets) - 1
-                cuts = bounds.tolist()
-                rare = ids == 0
-                before = np.concatenate([[0], np.cumsum(rare)])[bounds]
-                sums = np.concatenate([[0.0], np.cumsum(base[ids])])[bounds]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(range(row_id, row_id + size), pa.int64()),
-                        batch.column(0).slice(row, size),
-                        pa.array(np.diff(bounds)),
-                        pa.array(np.diff(sums)),
-                        pa.array([automaton.score(listed[a:b]) for a, b in zip(cuts, cuts[1:])]),
-                        pa.ListArray.from_arrays(before.astype(np.int32), hashes[rare].view(np.int64)),
-                    ],
-                    ["row_id", "doc_id", "n_tokens", "base", "model", "rare"],
-                )
-                row_id += size
-
-    scored = stored(
-        docs.select("doc_id", "text").mapInArrow(
+    grams = stored(count_grams(training), "lm-grams")
+    held = grams.groupBy(F.col("context").alias("key")).agg(F.sum(F.col("n") - F.lit(DISCOUNT)).alias("held"))
+    model = vocabulary.union(grams.select("key", "n")).join(held, "key", "left")
+    texts = stored(_text_runs(docs), "lm-texts")
+    reached = _keys_in_runs(texts).join(model, "key").select("run", "key", "n", "held")
+
+    def traverse(run: pa.Table, arcs: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(run["words"][0].as_py(), np.uint64)
+        bounds = np.frombuffer(run["bounds"][0].as_py(), np.int64)
+        keys = arcs["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, n = keys[order], arcs["n"].to_numpy()[order]
+        share = arcs["held"].fill_null(0.0).to_numpy()[order]
+        words = np.unique(_led(hashes, bounds))
+        packed = ids = _word_ids(_led(hashes, bounds), words)
+        counted, shares = [], []
+        for size in range(1, ORDER + 1):
+            found, at = _grams(hashes, bounds, size)
+            found, first = np.unique(found, return_index=True)
+            if size > 1:
+                packed = packed[:-1] << _ID_BITS | ids[size - 1 :]
+            place = _word_ids(found, keys) if len(keys) else np.zeros(len(found), np.int64)
+            names, place = packed[at[first]][place > 0], place[place > 0] - 1
+            counted.append(dict(zip(names.tolist(), n[place].tolist())))
+            parent = share[place] > 0
+            shares.append(dict(zip(names[parent].tolist(), share[place][parent].tolist())))
+        seen = np.array([counted[0].get(i, 0) for i in range(1, len(words) + 1)], np.int64)
+        root = np.full(len(words), unknown)
+        root[seen > 0] = np.log10((seen[seen > 0] - discount) / max(1, tokens))
+        automaton = compile_automaton(words, root, counted[0], counted[1:], shares)
+        ids = _word_ids(hashes, words)
+        base = np.log10((seen + 1) / (tokens + types + 1))[ids - 1]
+        listed, cuts = ids.tolist(), bounds.tolist()
+        texts_of = list(zip(cuts, cuts[1:]))
+        columns = {
+            "doc_id": pa.array(run["doc_ids"][0].as_py(), pa.int64()),
+            "n_tokens": pa.array(np.diff(bounds)),
+            "n_known": pa.array(np.diff(np.concatenate([[0], np.cumsum(seen[ids - 1] > 0)])[bounds])),
+            "train_tokens": pa.array([tokens] * len(texts_of), pa.int64()),
+            "base_score": pa.array([float(base[a:b].sum()) for a, b in texts_of]),
+            "score": pa.array([automaton.score(listed[a:b]) for a, b in texts_of]),
+        }
+        return pa.table(columns)
+
+    return (
+        texts.groupBy("run")
+        .cogroup(reached.groupBy("run"))
+        .applyInArrow(
             traverse,
-            "row_id bigint, doc_id bigint, n_tokens bigint, base double, model double, rare array<bigint>",
-        ),
-        "lm-scores",
-    )
-    n_here = F.coalesce("n", F.lit(0))
-    looked_up = (
-        scored.select("row_id", F.explode("rare").alias("key"))
-        .join(vocabulary.where(F.col("n") < tokens * WORD_SHARE), "key", "left")
-        .groupBy("row_id")
-        .agg(
-            F.count("n").alias("known"),
-            F.count("*").alias("all"),
-            F.sum(F.log10((n_here + 1) / F.lit(float(tokens + types + 1)))).alias("more_base"),
-            F.sum(
-                F.when(F.col("n").isNull(), F.lit(unknown)).otherwise(
-                    F.log10((n_here - discount) / F.lit(float(max(1, tokens))))
-                )
-            ).alias("more_model"),
+            "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
         )
     )
-    zero = F.lit(0)
-    return scored.drop("rare").join(looked_up, "row_id", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_tokens") - F.coalesce("all", zero) + F.coalesce("known", zero)).alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("more_base", zero)).alias("base_score"),
-        (F.col("model") + F.coalesce("more_model", zero)).alias("score"),
-    )
-
-
-def _count_grams(training: DataFrame, shared, order: int, end: int) -> DataFrame:
-    """Counts of n-grams whose first and last ``order - 1`` words are frequent themselves."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, known = shared.value
-
-        def frequent(part: np.ndarray) -> np.ndarray:
-            return known[np.minimum(np.searchsorted(known, part), len(known) - 1)] == part
-
-        def slices() -> Iterator[np.ndarray]:
-            for batch in batches:
-                for _, data, offsets in text_slices(batch.column(0)):
-                    hashes, bounds = _with_ends(data, offsets)
-                    grams = _grams(_word_ids(hashes, words), bounds, order, end)
-                    tail = (1 << _ID_BITS * (order - 1)) - 1
-                    grams = grams[frequent(grams >> _ID_BITS)]
-                    yield grams[frequent(grams & tail)].view(np.uint64)
-
-        return _counted(slices())
-
-    partial = training.select("text").mapInArrow(count, "key bigint, n bigint")
-    return partial.groupBy("key").agg(F.sum("n").alias("n"))

@@ -51,6 +51,50 @@ def test_automaton_gives_probabilities_that_sum_to_one():
         assert sum(10 ** (model.score([*lead, w]) - before) for w in counts) == pytest.approx(1)
 
 
+def test_model_scores_match_brute_force(documents):
+    rng = random.Random(21)
+    vocabulary = sentence(rng, 25).split()
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 30))) for _ in range(150)]
+    docs = documents(list(enumerate([*texts, "unknown " + texts[0], None])))
+    found = {r["doc_id"]: r["score"] for r in ngram_lm.score_texts(docs, docs.where("doc_id < 100")).collect()}
+    counts = Counter()
+    for text in texts[:100]:
+        words = [None, *tokens(text)]
+        counts.update(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(n == 1, len(words) - n + 1))
+    single = {g: n for g, n in counts.items() if len(g) == 1}
+    total, types = sum(single.values()), len(single)
+    once, twice = (sum(n == k for n in single.values()) for k in (1, 2))
+    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+    held = Counter()
+    for gram, n in counts.items():
+        if len(gram) > 1 and n > 1:
+            held[gram[:-1]] += n - ngram_lm.DISCOUNT
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (counts[gram] - discount if gram in counts else discount * types) / total
+        below, context = probability(gram[1:]), gram[:-1]
+        if not held[context]:
+            return below
+        own = counts[gram] - ngram_lm.DISCOUNT if counts[gram] > 1 else 0
+        return (own + (counts[context] - held[context]) * below) / counts[context]
+
+    for i, text in enumerate([*texts, "unknown " + texts[0], None]):
+        words = [None, *tokens(text)]
+        score = sum(math.log10(probability(tuple(words[max(0, k - 2) : k + 1]))) for k in range(1, len(words)))
+        assert found[i] == pytest.approx(score, abs=1e-6)
+
+
+def test_rare_pairs_stay_in_the_model_of_a_large_corpus(documents):
+    rng = random.Random(20)
+    filler = sentence(rng, 3000).split()
+    texts = [" ".join(rng.choices(filler, k=1000)) for _ in range(400)] + ["rare pair"] * 3 + ["rare"] * 3 + ["pair"] * 3
+    training = documents(list(enumerate(texts)))
+    found = ngram_lm.score_texts(documents([(1, "rare pair"), (2, "pair rare")]), training).collect()
+    scores = {r["doc_id"]: r["score"] for r in found}
+    assert scores[1] > scores[2] + 2
+
+
 def test_without_training_texts_every_word_is_unknown(documents):
     docs = documents([(1, "a b"), (2, None)]).select("doc_id", "text")
     found = {r["doc_id"]: r for r in ngram_lm.score_texts(docs, docs.where("false")).collect()}
