@@ -13,90 +13,18 @@ driver. Pieces find their places by their running number among pieces of equal l
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stationwx.llm.common import running_totals, stored
+from stationwx.llm.token_ids import id_type, tokenize
 
 WINDOW = 2048
 CLASSES = 256
-CACHED_WORDS = 500_000
-
-_MARKS = ".,;:!?&%$#*|"
-
-
-class WordIds(dict):
-    """Token ids of words as packed integers, computed on first use.
-
-    Words are UTF-8 bytes between ASCII white space. It suits tokenizers that never join text
-    across white space and separate letters from the marks behind them, so a word and its
-    marks are looked up separately.
-    """
-
-    def __init__(self, path: str, dtype: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = dtype
-
-    def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        bare = text.rstrip(_MARKS)
-        # The lower-case form of this one letter ends in a mark of its own.
-        if len(bare) < len(text) and bare[-1:].isalpha() and bare[-1] != "İ":
-            ids = self[bare.encode()] + self[text[len(bare) :].encode()]
-        else:
-            encoded = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = np.array(encoded, self.dtype).tobytes()
-        if len(self) < CACHED_WORDS:  # frequent words come early
-            self[word] = ids
-        return ids
-
-
-@cache
-def word_ids(tokenizer_file: str, dtype: str) -> WordIds:
-    """The worker's table of words, which its tasks share."""
-    return WordIds(tokenizer_file, dtype)
-
-
-def _id_type(tokenizer_file: str) -> str:
-    size = Tokenizer.from_file(tokenizer_file).get_vocab_size()
-    return "<u2" if size <= 1 << 16 else "<u4"
-
-
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, dtype: str) -> DataFrame:
-    """``row_id``, ``doc_id``, ``n_tokens`` and ``ids`` (packed as ``dtype``) of every text."""
-    end = np.array([end_id], dtype).tobytes()
-    width = len(end)
-
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = word_ids(tokenizer_file, dtype)
-        row_id = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = part.column(1).cast(pa.binary()).to_pylist()
-                ids = [b"".join([words[w] for w in (t or b"").split()]) + end for t in texts]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(range(row_id, row_id + len(ids)), pa.int64()),
-                        part.column(0),
-                        pa.array([len(i) // width for i in ids], pa.int64()),
-                        pa.array(ids, pa.binary()),
-                    ],
-                    ["row_id", "doc_id", "n_tokens", "ids"],
-                )
-                row_id += len(ids)
-
-    return docs.mapInArrow(encode, "row_id bigint, doc_id bigint, n_tokens bigint, ids binary")
 
 
 def combinations(classes: int) -> np.ndarray:
@@ -194,8 +122,8 @@ def pack_documents(
     ignored. ``window`` must be a multiple of ``CLASSES``.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    dtype = _id_type(tokenizer_file)
-    tokens = stored(tokenize(docs, tokenizer_file, end_id, dtype), "pack-tokens")
+    dtype = id_type(tokenizer_file)
+    tokens = stored(tokenize(docs, tokenizer_file, end_id), "pack-tokens")
     unit = window // CLASSES
     rows = stored(
         tokens.select(

@@ -21,9 +21,11 @@ from stationwx.llm import (
     packing,
     quality,
     sharding,
+    token_file,
     toxicity,
 )
 from stationwx.llm.common import read_documents
+from stationwx.session import new_run_dir
 from stationwx.sources.tables import read_table
 
 
@@ -69,6 +71,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents as written to a table of bit-packed token ids and read back, with checksums.
+
+    The vocabulary file comes from the folder named in ``TOKENIZER_DIR``.
+    """
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = new_run_dir(spark, "token-ids")
+    token_file.write_tokens(read_documents(spark, data_dir), path, tokenizer_file, end_id=2)
+    documents = token_file.read_tokens(spark, path)
+    return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def _fold(folds: int) -> Column:
     """A document's fold by the checksum of its id, fixed across runs and systems."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -17,8 +17,8 @@ SLICE_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(1, 257, dtype=np.uint64)
 _LOWER[ord("A") + np.arange(26)] += np.uint64(32)
 
@@ -33,8 +33,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about ``SLICE_BYTES``, at least one row each.
+def text_slices(
+    column: pa.Array, slice_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of rows of about ``slice_bytes``, at least one row each.
 
     Yields the first row's number, the run's bytes and its row offsets. A null counts
     as an empty text. Small runs keep the working arrays in the processor's caches.
@@ -47,7 +49,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(data_buffer, np.uint8) if data_buffer else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1
+        end = int(np.searchsorted(offsets, offsets[row] + slice_bytes, "right")) - 1
         end = min(max(end, row + 1), len(column))
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
@@ -65,16 +67,26 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers, _inverses
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the pieces ``data[start:end]``, with A-Z lower-cased.
+
+    A hash is a polynomial in the piece's bytes, taken from running sums over all of ``data``.
+    """
+    powers, inverses = _power_tables(len(data))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LOWER[data] * powers[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and for each text the number of words before it.
 
     The second array has one more entry than there are texts, so text ``i`` holds the
-    words ``[bounds[i], bounds[i + 1])``. A word's hash is a polynomial in its bytes,
-    taken from running sums over the whole slice.
+    words ``[bounds[i], bounds[i + 1])``.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
+    space = IS_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     start = ~space
@@ -82,10 +94,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     end = ~space
     end[:-1] &= space[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(start), np.flatnonzero(end) + 1
-    powers, inverses = _power_tables(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LOWER[data] * powers[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts]), np.searchsorted(starts, offsets)
+    return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def combine(hashes: np.ndarray, n: int) -> np.ndarray:
