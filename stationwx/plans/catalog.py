@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwx.schemas import (
@@ -70,19 +70,32 @@ def deduplicate_station_catalog(catalog: DataFrame) -> DataFrame:
     )
 
 
-def catalog_malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Quarantine: blank lines, and lines whose coordinate or elevation is not a number."""
-    line = F.col(line_col)
+def malformed_reason(line: Column) -> Column:
+    """Why a catalog line is unusable: 'blank', 'bad_number', or NULL for a good line."""
     spans = {name: (start, end) for name, start, end in CATALOG_LAYOUT}
     bad_number = F.lit(False)
     for name in CATALOG_NUMERIC_FIELDS:
         text = cut_field(line, *spans[name])
         bad_number = bad_number | (text.isNotNull() & number_or_null(text).isNull())
     blank = strip_whitespace(line) == F.lit("")
-    reason = F.when(blank, F.lit("blank")).when(bad_number, F.lit("bad_number"))
-    return lines.select(line.alias("line"), reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    return F.when(blank, F.lit("blank")).when(bad_number, F.lit("bad_number"))
+
+
+def catalog_malformed_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Quarantine: blank lines, and lines whose coordinate or elevation is not a number."""
+    line = F.col(line_col)
+    tagged = lines.select(line.alias("line"), malformed_reason(line).alias("reason"))
+    return tagged.where(F.col("reason").isNotNull())
+
+
+def station_states(lines: DataFrame) -> DataFrame:
+    """The distinct (station_id, state) pairs of the catalog's good lines.
+
+    A station can be listed under several states; repeated lines add nothing.
+    """
+    good = parse_station_catalog(lines.where(malformed_reason(F.col("line")).isNull()))
+    named = good.where(F.col("station_id").isNotNull() & F.col("state").isNotNull())
+    return named.select("station_id", "state").distinct()
 
 
 def build_station_catalog_job(

@@ -34,8 +34,9 @@ from stationwx.operators.stats import (
     exact_quantiles,
     iqr_bounds_table,
 )
-from stationwx.plans.catalog import station_catalog
+from stationwx.plans.catalog import parse_station_catalog, station_catalog
 from stationwx.schemas import (
+    CATALOG_SCHEMA,
     CLEAN_COLUMNS,
     CLEAN_SCHEMA,
     JOINED_COLUMNS,
@@ -46,7 +47,7 @@ from stationwx.schemas import (
     TEMPERATURE_SCALE,
 )
 from stationwx.session import new_run_dir
-from stationwx.sources.csv import read_csv, write_csv
+from stationwx.sources.csv import read_csv, read_observations_csv, write_csv
 from stationwx.sources.tables import read_observations
 
 APPROX_RELATIVE_ERROR = 1e-4
@@ -125,9 +126,26 @@ def rerun_clean_observations_job(
     task attempts, no success marker): Spark's commit protocol publishes the new
     files only when every task has finished, so a repeated run ends in the same table.
     """
-    out_dir = out_dir or new_run_dir(spark, "clean_observations")
-    write_csv(clean_from(spark, data_dir), out_dir)
-    return read_csv(spark, out_dir, schema=CLEAN_SCHEMA)
+    return clean_observations_job(spark, data_dir, out_dir)
+
+
+def clean_observations_from_files_job(
+    spark: SparkSession, observations_path: str, stations_path: str, out_dir: str | None = None
+) -> DataFrame:
+    """The cleaning job from the raw exports: headered CSV and the fixed-width station list.
+
+    ``observations_path`` names CSV files whose columns are bound by their headers,
+    ``stations_path`` text files with one station per line. The station catalog is written to
+    ``<out_dir>/stations`` and the clean table to ``<out_dir>/clean``, both as headered CSV in
+    place of earlier output. A path that doesn't exist is an error.
+    """
+    out_dir = out_dir or new_run_dir(spark, "clean_observations_from_files")
+    lines = spark.read.text(stations_path).withColumnRenamed("value", "line")
+    observations = read_observations_csv(spark, observations_path)
+    write_csv(parse_station_catalog(lines), f"{out_dir}/stations")
+    catalog = read_csv(spark, f"{out_dir}/stations", schema=CATALOG_SCHEMA)
+    write_csv(clean_observations(observations, catalog), f"{out_dir}/clean")
+    return read_csv(spark, f"{out_dir}/clean", schema=CLEAN_SCHEMA)
 
 
 def approx_clean_observations_job(

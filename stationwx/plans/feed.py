@@ -18,7 +18,7 @@ from stationwx.plans.cleaning import clean_observations
 from stationwx.schemas import CLEAN_SCHEMA, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from stationwx.session import checkpointed, new_run_dir
 from stationwx.sources.csv import read_csv, write_csv
-from stationwx.sources.partitioned import rebalanced, upsert_partitions
+from stationwx.sources.partitioned import rebalanced, retire_pending, upsert_partitions
 from stationwx.sources.tables import read_table
 
 
@@ -55,7 +55,11 @@ def month_of(date_col: str = "DATE"):
 
 
 def store_observations(obs: DataFrame, path: str) -> None:
-    """Store observations as Parquet partitioned by month, the layout merges update in place."""
+    """Store observations as Parquet partitioned by month, the layout merges update in place.
+
+    A table that was there before is replaced, and so is what a stopped merge left to finish.
+    """
+    retire_pending(obs.sparkSession, path)
     stored = rebalanced(obs.withColumn("month", month_of()), "month")
     stored.write.mode("overwrite").partitionBy("month").parquet(path)
 

@@ -20,6 +20,7 @@ _ALIASES = {
     "station_catalog_csv_round_trip": "station_catalog",
     "observations_csv_round_trip": "observations",
     "rerun_clean_observations": "clean_observations",
+    "clean_observations_from_files": "clean_observations",
     "stream_count_stations": "count_stations",
     "stream_enrich_observations": "enrich_with_stations",
     "stream_clean_with_fixed_fences": "clean_observations",

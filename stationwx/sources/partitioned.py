@@ -81,6 +81,19 @@ def finish_pending(spark: SparkSession, path: str, column: str) -> None:
             files.create(used).close()
 
 
+def retire_pending(spark: SparkSession, path: str) -> None:
+    """Mark what stopped runs left for ``path`` as used, so that no later run applies it.
+
+    To be called before the table is replaced: a pending copy belongs to the table it was made from.
+    """
+    folder, files = _file(spark, pending_folder(path))
+    if files.exists(folder):
+        for entry in files.listStatus(folder):
+            used = _file(spark, f"{entry.getPath().toString()}/_USED")[0]
+            if not files.exists(used):
+                files.create(used).close()
+
+
 def upsert_partitions(
     spark: SparkSession,
     path: str,

@@ -19,7 +19,12 @@ def table_stream_path(data_dir: str, name: str) -> str:
 def parquet_stream(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    """Arriving Parquet files below ``path`` with the columns of ``schema``.
+
+    Folders named after a partition value are entered but add no column: rows can then be told
+    apart by their position, which Spark can't give for a stream with partition columns.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

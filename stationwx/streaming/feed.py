@@ -25,7 +25,8 @@ from stationwx.session import new_run_dir
 from stationwx.sources.partitioned import append_new_keys, upsert_partitions
 from stationwx.streaming.common import parquet_stream, run_available, table_stream_path
 
-ARRIVAL_COUNT_SCHEMA = "arrival_day date, element string, messages bigint, stations bigint"
+#: Files per batch, which bounds what a first run over a long feed holds at once.
+FILES_PER_BATCH = 64
 
 
 def arrival_counts(feed_table: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def ingest_feed(
     quarantine_path: str,
     checkpoint: str,
     counts_path: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> None:
     """Append every newly arrived message once to ``feed_path``; unknown codes go to quarantine.
 
@@ -105,7 +106,7 @@ def upsert_daily_wide(
     source: str,
     table_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> None:
     """Keep a per-station, per-day table of each element's latest reading current.
 

@@ -13,13 +13,18 @@ from stationwx.plans.catalog import station_catalog
 from stationwx.plans.cleaning import finish_clean, joined_from, joined_observations
 from stationwx.schemas import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, TEMPERATURE_COLUMNS
 from stationwx.session import new_run_dir
-from stationwx.sources.tables import with_source_position
+from stationwx.sources.tables import table_path, with_source_position
 from stationwx.streaming.common import parquet_stream, run_available, table_stream_path
 
 
-def observation_stream(spark: SparkSession, source: str, with_row_id: bool = False) -> DataFrame:
+def observation_stream(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
+    """Observations from the files that match ``source``.
+
+    With ``table``, the folder or file that holds them, each row also has its stable identity,
+    ``_src_file`` and ``_src_row``.
+    """
     stream = parquet_stream(spark, source, OBSERVATION_SCHEMA)
-    return with_source_position(stream, source, "_src_file", "_src_row") if with_row_id else stream
+    return with_source_position(stream, table, "_src_file", "_src_row") if table else stream
 
 
 def append_to_files(stream: DataFrame, sink: str, checkpoint: str) -> None:
@@ -84,7 +89,8 @@ def stream_sample_observations_job(
 ) -> DataFrame:
     """Append a 1% sample (seed 42) of arriving observations to a table."""
     run = out_dir or new_run_dir(spark, "stream_sample")
-    stream = observation_stream(spark, table_stream_path(data_dir, "observations"), with_row_id=True)
+    table = table_path(data_dir, "observations")
+    stream = observation_stream(spark, table_stream_path(data_dir, "observations"), table)
     sample = sample_rows(stream, 0.01, 42, key=["_src_file", "_src_row"]).select(*OBSERVATION_COLUMNS)
     append_to_files(sample, f"{run}/sample", f"{run}/_checkpoint")
     return spark.read.parquet(f"{run}/sample")

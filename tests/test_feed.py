@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from stationwx.operators.feed import latest_by_element, merge_latest, normalize_elements, wide_values
 from stationwx.plans import feed
 from stationwx.plans.oracle import sql_text
+from stationwx.schemas import OBSERVATION_SCHEMA
+from stationwx.sources import partitioned
+from stationwx.streaming import alerts
 from stationwx.streaming import feed as feed_stream
 from stationwx.streaming.feed import read_daily_wide, read_feed_table, upsert_daily_wide
 from tests.conftest import assert_same_rows, duck_for
@@ -49,8 +53,6 @@ def test_element_codes_are_normalised(spark):
 
 
 def test_latest_merge_is_order_free_and_idempotent(spark):
-    import datetime as dt
-
     d = dt.date(2020, 1, 1)
     t = dt.datetime(2020, 1, 2, 0, 0)
     a = _feed_rows(spark, [(1, "S", d, "TMAX", 10, None, t), (2, "S", d, "TMIN", 1, None, t)])
@@ -101,3 +103,51 @@ def test_ingest_resumes_without_loss_or_repeats(spark, small, scratch):
     if os.path.exists(f"{scratch}/bad"):
         bad = spark.read.parquet(f"{scratch}/bad")
         assert bad.count() == bad.select("msg_id").distinct().count()
+
+
+def test_alerts_match_sql_and_survive_stops(spark, small, scratch):
+    expected = duck_for(small).execute(sql_text("feed_unusual_readings")).fetchall()
+    assert expected
+    rows = spark.read.parquet(f"{small}/reading_feed.parquet")
+    data, run = f"{scratch}/data", f"{scratch}/run"
+    for table in ("observations", "station_lines"):
+        spark.read.parquet(f"{small}/{table}.parquet").write.parquet(f"{data}/{table}.parquet")
+    landing = f"{data}/reading_feed.parquet"
+    for piece in range(3):
+        rows.where(F.pmod("msg_id", F.lit(3)) == piece).coalesce(2).write.mode("append").parquet(landing)
+        alerts.feed_unusual_readings_job(spark, data, run)
+    # A lost checkpoint reads everything again.
+    alerts.watch_feed(spark, f"{landing}/*.parquet", f"{run}/climate", f"{run}/alerts", f"{run}/fresh", 1)
+    assert_same_rows(alerts.read_alerts(spark, f"{run}/alerts"), expected)
+
+
+def test_no_unusual_reading_gives_an_empty_table(spark, scratch):
+    assert alerts.read_alerts(spark, f"{scratch}/none").columns == alerts.ALERT_COLUMNS
+
+
+def test_a_fresh_table_outlives_what_a_stopped_merge_left(spark, scratch, monkeypatch):
+    row = ("S", dt.date(2020, 1, 1), 1, 1, None, 1, None, None, 1.0, 1.0, 1.0)
+    table, schema = f"{scratch}/obs", OBSERVATION_SCHEMA
+    change = _feed_rows(spark, [(1, "S", dt.date(2020, 1, 2), "TMAX", 5, None, dt.datetime(2020, 1, 3))])
+    feed.store_observations(spark.createDataFrame([row], schema), table)
+    with monkeypatch.context() as patch:
+        patch.setattr(partitioned, "overwrite_partitions", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            feed.merge_feed_into_stored_observations(spark, table, change)
+    feed.store_observations(spark.createDataFrame([(*row[:2], 777, *row[3:])], schema), table)
+    feed.merge_feed_into_stored_observations(spark, table, change)
+    got = {r.DATE.day: r.TMAX for r in feed.read_stored_observations(spark, table).collect()}
+    assert got == {1: 777, 2: 5}
+
+
+def test_a_long_feed_comes_in_several_batches(spark, small, scratch, monkeypatch):
+    rows = spark.read.parquet(f"{small}/reading_feed.parquet")
+    rows.repartition(5).write.parquet(f"{scratch}/landing")
+    batches = []
+    append = feed_stream.append_new_keys
+    monkeypatch.setattr(feed_stream, "append_new_keys", lambda *a: batches.append(a[1]) or append(*a))
+    paths = [f"{scratch}/{p}" for p in ("feed", "bad", "ckpt")]
+    feed_stream.ingest_feed(spark, f"{scratch}/landing/*.parquet", *paths, max_files_per_trigger=2)
+    assert batches.count(paths[0]) == 3
+    expected = duck_for(small).execute(sql_text("ingest_reading_feed")).fetchall()
+    assert_same_rows(read_feed_table(spark, paths[0]), expected)

@@ -5,14 +5,18 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from stationwx.plans.catalog import (
     catalog_malformed_lines,
     deduplicate_station_catalog,
     parse_station_catalog,
 )
+from stationwx.plans.cleaning import clean_observations_from_files_job
+from stationwx.plans.oracle import sql_text
 from stationwx.schemas import CATALOG_SCHEMA, OBSERVATION_COLUMNS
 from stationwx.sources.csv import read_csv, read_observations_csv, write_csv
+from tests.conftest import assert_same_rows, duck_for
 
 # Made-up catalog lines: a full record, blank fields with quotes and a comma,
 # a short non-ASCII line, a malformed line, a blank line and a carriage return.
@@ -101,3 +105,17 @@ def test_read_fixed_width_text_files(spark, scratch):
     got = read_fixed_width(spark, path, CATALOG_LAYOUT, CATALOG_NUMERIC_FIELDS)
     expected = parse_station_catalog(spark.createDataFrame([(l,) for l in LINES[:4]], "line string"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_cleaning_from_raw_files_equals_cleaning_the_tables(spark, odd, scratch):
+    obs = spark.read.parquet(f"{odd}/observations.parquet")
+    write_csv(obs.select(*reversed(obs.columns)).repartition(3), f"{scratch}/csv")
+    spark.read.parquet(f"{odd}/station_lines.parquet").write.text(f"{scratch}/stations")
+    expected = duck_for(odd).execute(sql_text("clean_observations")).fetchall()
+    for _ in range(2):  # the second run replaces the first one's output
+        got = clean_observations_from_files_job(spark, f"{scratch}/csv", f"{scratch}/stations", f"{scratch}/out")
+        assert_same_rows(got, expected)
+    assert read_csv(spark, f"{scratch}/out/stations").count() == spark.read.text(f"{scratch}/stations").count()
+    for paths in ((f"{scratch}/none", f"{scratch}/stations"), (f"{scratch}/csv", f"{scratch}/none")):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            clean_observations_from_files_job(spark, *paths, f"{scratch}/other")
