@@ -5,11 +5,12 @@ other: it reads a text from left to right and writes its current character at ev
 and a random bit that depends on the step and the character says whether it moves on. Two
 texts with few edits between them soon walk in step again and differ in few outputs.
 
-Every word start of every document opens a window that is embedded, and so are several
-segments of every benchmark item, one after another, so that edits in one leave the others
-intact. A hash of a few sampled outputs is compared with the items' hashes, several times
-with other samples and other walks, as many as ``RECALL`` takes. A match places the item against an item-sized window of the document,
-where the exact edit distance decides.
+Every word start of every document opens a window that is embedded, and so does every
+character of text without spaces. So are several segments of every benchmark item, one after
+another, so that edits in one leave the others intact. A hash of a few sampled outputs is
+compared with the items' hashes, several times with other samples and other walks, as many as
+``RECALL`` takes. A match places the item against an item-sized window of the document, where
+the exact edit distance decides.
 
 Items are compared in blocks of bounded size, each against all documents.
 """
@@ -30,6 +31,7 @@ from stationwx.llm.words import mix, text_slices
 STEPS = 48
 SAMPLES = 4
 SAMPLED = 16
+LONG_RUN = 40
 BLOCK_ITEMS = 20_000
 MAX_EDITS = 0.2
 
@@ -46,11 +48,14 @@ _FOLD[ord("A") : ord("Z") + 1] += 32
 
 
 def _walks() -> tuple[np.ndarray, np.ndarray]:
-    """Each walk's bit for every step and byte, and which steps each of its hashes samples."""
+    """What makes each walk's bit for every step, and which steps each of its hashes samples.
+
+    The bit is the highest of ``byte * factor + term``, which is much faster than a table.
+    """
     random = np.random.default_rng(20)
-    bits = random.integers(0, 2, (WALKS, STEPS, 256)).astype(np.int32)
+    bits = np.stack([random.integers(0, 128, (WALKS, STEPS)) * 2 + 1, random.integers(0, 256, (WALKS, STEPS))], 2)
     picked = [np.isin(range(STEPS), random.choice(STEPS, SAMPLED, False)) for _ in range(WALKS * SAMPLES)]
-    return bits, np.stack(picked).reshape(WALKS, SAMPLES, STEPS)
+    return bits.astype(np.uint8), np.stack(picked).reshape(WALKS, SAMPLES, STEPS)
 
 
 BITS, PICKED = _walks()
@@ -60,13 +65,13 @@ def embedded_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """One hash per walk and sample (rows) from each start (columns); ``data`` is padded."""
     hashes = np.zeros((WALKS, SAMPLES, len(starts)), np.uint32)
     for bits, picked, row in zip(BITS, PICKED, hashes):
-        at = starts.astype(np.int32)
+        at = starts.astype(np.int64)
         for step in range(int(np.flatnonzero(picked.any(axis=0))[-1]) + 1):
-            char = data[at]
+            char = data.take(at, mode="wrap")
             for sample in np.flatnonzero(picked[:, step]):
                 row[sample] *= np.uint32(0x01000193)
                 row[sample] += char
-            at += bits[step][char]
+            at += (char * bits[step, 0] + bits[step, 1]) >> np.uint8(7)
     return hashes.reshape(WALKS * SAMPLES, len(starts))
 
 
@@ -94,6 +99,40 @@ def edit_distance_within(item: bytes, window: bytes) -> int:
     return best
 
 
+def least_edits(items: list[bytes], data: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each item, a lower bound of its edits anywhere in ``data[low:high]``, for all at once.
+
+    It adds up the fewest edits of the item's blocks of 64 bytes, each wherever it fits best.
+    One integer holds a block's column of the distance table, as in ``edit_distance_within``.
+    """
+    blocks, owner = [], []
+    for number, item in enumerate(items):
+        for start in range(0, len(item), 64):
+            blocks.append(np.frombuffer(item[start : start + 64], np.uint8))
+            owner.append(number)
+    if not blocks:
+        return np.zeros(len(items), np.int64)
+    owner, sizes = np.array(owner), np.array([len(b) for b in blocks])
+    masks = np.zeros((len(blocks), 256), np.uint64)
+    for row, block in zip(masks, blocks):
+        np.bitwise_or.at(row, block, np.uint64(1) << np.arange(len(block), dtype=np.uint64))
+    one, which = np.uint64(1), np.arange(len(blocks))
+    top = (sizes - 1).astype(np.uint64)
+    plus, minus = np.full(len(blocks), ~np.uint64(0)), np.zeros(len(blocks), np.uint64)
+    score = sizes.copy()
+    best, at, end = score.copy(), low[owner], high[owner]
+    for step in range(int((end - at).max())):
+        place = at + step
+        equal = np.where(place < end, masks[which, data.take(place, mode="clip")], 0)
+        across = (((equal & plus) + plus) ^ plus) | equal
+        up, down = minus | ~(across | plus), plus & across
+        score += ((up >> top) & one).astype(np.int64) - ((down >> top) & one).astype(np.int64)
+        np.minimum(best, score, out=best)
+        up, down, along = up << one, down << one, equal | minus
+        plus, minus = down | ~(along | up), up & along
+    return np.bincount(owner, best, len(items)).astype(np.int64)
+
+
 class ItemIndex:
     """Hashes of the items' segments, with the item and the segment's place in it."""
 
@@ -102,20 +141,19 @@ class ItemIndex:
         data, starts, owners = [], [], []
         at = 0
         for number, (_, text) in enumerate(self.items):
-            words = [0] + [i + 1 for i, c in enumerate(text) if c == _SPACE]
-            starts += [at + w for w in words]
-            owners += [(number, w) for w in words]
+            segments = _window_starts(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+            starts.append(at + segments)
+            owners.append(np.column_stack([np.full(len(segments), number), segments]))
             data.append(text + b" " * STEPS)
             at += len(data[-1])
         buffer = np.frombuffer(b"".join(data), np.uint8)
-        hashes = embedded_hashes(buffer, np.array(starts, np.int64))
         self.tables = []
-        for row in hashes:
+        for row in embedded_hashes(buffer, np.concatenate(starts)):
             order = np.argsort(row, kind="stable")
             present = np.zeros(1 << 20, bool)
             present[row >> np.uint32(12)] = True
             self.tables.append((row[order], order, present))
-        self.owners = np.array(owners, np.int64)
+        self.owners = np.concatenate(owners)
 
     def candidates(self, hashes: np.ndarray) -> np.ndarray:
         """Rows of window, item and place wherever a window shares a hash with an item's segment."""
@@ -141,12 +179,23 @@ def _single_spaced(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return data[kept], before[offsets], np.flatnonzero(kept)
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _window_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words start, and every character of runs of more than ``LONG_RUN`` bytes without a space."""
     inner = data != _SPACE
-    begins = np.zeros(len(data) + 1, bool)
-    begins[offsets] = True
-    inner[1:] &= (data[:-1] == _SPACE) | begins[1:-1]
-    return np.flatnonzero(inner)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    first, last = inner.copy(), inner.copy()
+    first[1:] &= ~inner[:-1] | cut[1:-1]
+    last[:-1] &= ~inner[1:] | cut[1:-1]
+    starts = np.flatnonzero(first)
+    lengths = np.flatnonzero(last) + 1 - starts
+    long = lengths > LONG_RUN
+    if not long.any():
+        return starts
+    lengths = lengths[long]
+    within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    places = np.repeat(starts[long], lengths) + within
+    return np.union1d(starts, places[data[places] & 0xC0 != 0x80])
 
 
 def _search(index: ItemIndex, text: pa.Array) -> Iterator[tuple[int, int, int, int]]:
@@ -155,27 +204,32 @@ def _search(index: ItemIndex, text: pa.Array) -> Iterator[tuple[int, int, int, i
         if not len(raw):
             continue
         data, offsets, places = _single_spaced(raw, raw_offsets)
-        starts = _word_starts(data, offsets)
+        starts = _window_starts(data, offsets)
         data = np.concatenate([data, np.full(STEPS, _SPACE, np.uint8)])
         owner = np.searchsorted(offsets, starts, "right") - 1
         window, number, place = index.candidates(embedded_hashes(data, starts)).T
         placed = np.column_stack([owner[window], number, starts[window] - place])
         placed, votes = np.unique(placed, axis=0, return_counts=True)
         placed = placed[np.argsort(-votes, kind="stable")]
-        found, tried = set(), set()
+        tries = {}
         for doc, number, first in placed.tolist():
+            slack = int(MAX_EDITS * len(index.items[number][1])) + 1
+            tries.setdefault((doc, number, first // slack), (first, slack))
+        lengths = np.array([len(index.items[n][1]) for _, n, _ in tries], np.int64)
+        docs = np.array([d for d, _, _ in tries], np.int64)
+        firsts, slacks = np.array(list(tries.values()), np.int64).reshape(-1, 2).T
+        lows = np.maximum(offsets[docs], firsts - 2 * slacks)
+        highs = np.minimum(offsets[docs + 1], firsts + lengths + 2 * slacks)
+        bounds = least_edits([index.items[n][1] for _, n, _ in tries], data, lows, highs)
+        found = set()
+        for at, (doc, number, _) in enumerate(tries):
             item_id, item = index.items[number]
-            slack = int(MAX_EDITS * len(item)) + 1
-            region = (doc, number, first // slack)
-            if (doc, number) in found or region in tried:
+            if (doc, number) in found or bounds[at] > MAX_EDITS * len(item):
                 continue
-            tried.add(region)
-            low = max(int(offsets[doc]), first - 2 * slack)
-            high = min(int(offsets[doc + 1]), first + len(item) + 2 * slack)
-            edits = edit_distance_within(item, data[low:high].tobytes())
+            edits = edit_distance_within(item, data[lows[at] : highs[at]].tobytes())
             if edits <= MAX_EDITS * len(item):
                 found.add((doc, number))
-                start = int(places[max(first, int(offsets[doc]))] - raw_offsets[doc])
+                start = int(places[max(int(firsts[at]), int(offsets[doc]))] - raw_offsets[doc])
                 yield row + doc, item_id, start, edits
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
+
 from stationwx.llm import decontamination, line_dedup, web_archive
 from tests.llm.conftest import ODD_TEXTS, sentence
 
@@ -27,6 +29,18 @@ def test_bit_parallel_distance_matches_the_table():
         assert decontamination.edit_distance_within(item, window) == edit_distance(item, window)
 
 
+def test_bound_adds_up_the_blocks_distances():
+    rng = random.Random(18)
+    data = np.array(rng.choices(b"abc", k=600), np.uint8)
+    items = [bytes(rng.choices(b"abc", k=rng.randint(1, 200))) for _ in range(60)]
+    low = np.array([rng.randint(0, 500) for _ in items])
+    high = np.array([rng.randint(at, 600) for at in low])
+    bounds = decontamination.least_edits(items, data, low, high)
+    for item, a, b, bound in zip(items, low, high, bounds):
+        window = data[a:b].tobytes()
+        assert bound == sum(edit_distance(item[i : i + 64], window) for i in range(0, len(item), 64))
+
+
 def changed(rng, text, share):
     out = []
     for c in text:
@@ -85,6 +99,21 @@ def test_white_space_in_documents_does_not_count(spark, documents):
     assert all(texts[r["doc_id"]][r["start"] :].startswith(items[r["item_id"]][1].split()[0]) for r in found)
 
 
+def test_items_are_found_in_text_without_spaces(spark, documents):
+    """Made-up strings of Chinese characters."""
+    rng = random.Random(17)
+
+    def characters(n):
+        return "".join(chr(rng.randint(0x4E00, 0x4FFF)) for _ in range(n))
+
+    items = [(i, characters(rng.randint(30, 60))) for i in range(60)]
+    rows = [(i, characters(rng.randint(1, 80)) + text + characters(30)) for i, text in items]
+    rows += [(i + 100, f"{characters(20)}{text[:12]}一{text[13:]}。") for i, text in items]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontamination.find_benchmark_items(documents(rows), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i % 100) for i, _ in rows}
+
+
 def test_items_in_several_blocks(spark, documents, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_ITEMS", 3)
     rng = random.Random(11)
