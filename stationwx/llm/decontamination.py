@@ -32,6 +32,7 @@ STEPS = 48
 SAMPLES = 4
 SAMPLED = 16
 LONG_RUN = 40
+SLICE_BYTES = 1 << 20
 BLOCK_ITEMS = 20_000
 MAX_EDITS = 0.2
 
@@ -68,9 +69,10 @@ def embedded_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         at = starts.astype(np.int64)
         for step in range(int(np.flatnonzero(picked.any(axis=0))[-1]) + 1):
             char = data.take(at, mode="wrap")
+            wide = char.astype(np.uint32)
             for sample in np.flatnonzero(picked[:, step]):
                 row[sample] *= np.uint32(0x01000193)
-                row[sample] += char
+                row[sample] += wide
             at += (char * bits[step, 0] + bits[step, 1]) >> np.uint8(7)
     return hashes.reshape(WALKS * SAMPLES, len(starts))
 
@@ -113,21 +115,28 @@ def least_edits(items: list[bytes], data: np.ndarray, low: np.ndarray, high: np.
     if not blocks:
         return np.zeros(len(items), np.int64)
     owner, sizes = np.array(owner), np.array([len(b) for b in blocks])
+    # The longest windows come first, so that those still going are always the first ones.
+    order = np.argsort((low - high)[owner], kind="stable")
+    blocks, owner, sizes = [blocks[i] for i in order], owner[order], sizes[order]
     masks = np.zeros((len(blocks), 256), np.uint64)
     for row, block in zip(masks, blocks):
         np.bitwise_or.at(row, block, np.uint64(1) << np.arange(len(block), dtype=np.uint64))
-    one, which = np.uint64(1), np.arange(len(blocks))
-    top = (sizes - 1).astype(np.uint64)
+    one, which = np.uint64(1), np.arange(len(blocks)) * 256
+    masks, top = masks.ravel(), (sizes - 1).astype(np.uint64)
     plus, minus = np.full(len(blocks), ~np.uint64(0)), np.zeros(len(blocks), np.uint64)
-    score = sizes.copy()
-    best, at, end = score.copy(), low[owner], high[owner]
-    for step in range(int((end - at).max())):
-        place = at + step
-        equal = np.where(place < end, masks[which, data.take(place, mode="clip")], 0)
+    score, best, at = sizes.copy(), sizes.copy(), low[owner]
+    widths = (high - low)[owner]
+    for step in range(int(widths[0])):
+        if widths[len(plus) - 1] <= step:
+            going = int(np.searchsorted(-widths, -step))
+            plus, minus, which, top, at = (x[:going] for x in (plus, minus, which, top, at))
+        equal = masks.take(which + data.take(at + step))
         across = (((equal & plus) + plus) ^ plus) | equal
         up, down = minus | ~(across | plus), plus & across
-        score += ((up >> top) & one).astype(np.int64) - ((down >> top) & one).astype(np.int64)
-        np.minimum(best, score, out=best)
+        now = score[: len(plus)]
+        now += ((up >> top) & one).view(np.int64)
+        now -= ((down >> top) & one).view(np.int64)
+        np.minimum(best[: len(plus)], now, out=best[: len(plus)])
         up, down, along = up << one, down << one, equal | minus
         plus, minus = down | ~(along | up), up & along
     return np.bincount(owner, best, len(items)).astype(np.int64)
@@ -200,7 +209,7 @@ def _window_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _search(index: ItemIndex, text: pa.Array) -> Iterator[tuple[int, int, int, int]]:
     """``(row, item_id, start, edits)`` of every item found in a column of texts, once per row."""
-    for row, raw, raw_offsets in text_slices(text):
+    for row, raw, raw_offsets in text_slices(text, SLICE_BYTES):
         if not len(raw):
             continue
         data, offsets, places = _single_spaced(raw, raw_offsets)
