@@ -14,6 +14,8 @@ from stationwx.session import new_run_dir
 from stationwx.sources.tables import read_table
 
 BROADCAST_ROWS = 2_000_000
+#: Every writing task holds a row group in memory, and tables of texts fill it whatever its size.
+ROW_GROUP_BYTES = 16 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,7 +26,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
