@@ -38,14 +38,25 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+#: Makes Python workers give memory back. They live through many stages, and by default each
+#: keeps what its largest arrays took.
+WORKER_MEMORY = {
+    "MALLOC_ARENA_MAX": "2",
+    "MALLOC_MMAP_THRESHOLD_": str(4 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(16 << 20),
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+}
+
+
 def share_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the driver loaded it.
+    """Let Python workers import this package from where the driver loaded it, and free memory.
 
-    It matters for local sessions and shared file systems; elsewhere the package comes
+    The path matters for local sessions and shared file systems; elsewhere the package comes
     with ``--py-files`` and the extra search path is idle.
     """
     root = str(Path(stationwx.__file__).resolve().parent.parent)
-    spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+    for name, value in {"PYTHONPATH": root, **WORKER_MEMORY}.items():
+        spark.sparkContext.environment.setdefault(name, value)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
