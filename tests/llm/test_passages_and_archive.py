@@ -174,6 +174,43 @@ def test_passages_of_two_lines_or_within_a_line(documents):
         assert found[i] == (text.replace(pair, "").replace(inner, "") if i > 1 else text)
 
 
+def without_earlier_runs(rows, min_words):
+    """Texts without the lines of any run of enough words that stands earlier, by comparing all runs."""
+    seen, left = set(), {}
+    for i, text in rows:
+        lines = text.splitlines(keepends=True)
+        spans = [(a, b) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)]
+        spans = [(a, b) for a, b in spans if sum(len(x.split()) for x in lines[a:b]) >= min_words]
+        first, gone = {}, set()
+        for a, b in spans:
+            run = tuple(x.strip() for x in lines[a:b])
+            if run in seen or first.setdefault(run, b) <= a:
+                gone |= set(range(a, b))
+        seen |= set(first)
+        left[i] = "".join(x for at, x in enumerate(lines) if at not in gone)
+    return left
+
+
+def test_removed_passages_equal_a_comparison_of_all_runs(documents):
+    rng = random.Random(20)
+    lines = [sentence(rng, rng.choice([1, 2, 3, 5, 9])) for _ in range(12)]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(1, 14)))) for i in range(150)]
+    found = line_dedup.drop_repeated_lines(documents(rows), min_words=12).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == without_earlier_runs(rows, 12)
+
+
+def test_frequent_passages_and_a_very_long_text(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "FREQUENT", 3)
+    rng = random.Random(21)
+    long_text = "\n".join(sentence(rng, 3) for _ in range(100_000))
+    shared = "\n".join(sentence(rng, 20) for _ in range(3))
+    rows = [(1, long_text), (2, long_text), *((i, f"{sentence(rng, 4)}\n{shared}") for i in range(3, 20))]
+    found = {r["doc_id"]: r for r in line_dedup.drop_repeated_lines(documents(rows)).collect()}
+    assert found[1]["text"] == long_text and found[3]["text"] == rows[2][1]
+    assert (found[2]["text"], found[2]["removed_lines"]) == ("", 100_000)
+    assert all(found[i]["text"] == text.replace(shared, "") for i, text in rows[3:])
+
+
 RECORDS = (
     "record_id bigint, url string, captured_at timestamp, kind string, headers map<string,string>,"
     " body string, status string"
