@@ -38,26 +38,29 @@ def _pieces(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), _CUTS)
 
 
-def _piece_hash(piece: Column, words: Column) -> Column:
-    """57 bits of a piece's hash, led by six bits that put long pieces first."""
-    short = F.lit(63) - F.least(words, F.lit(63))
-    return F.shiftleft(short.cast("bigint"), 57).bitwiseOR(
-        F.shiftrightunsigned(F.xxhash64(F.trim(piece, F.lit(_BLANKS))), 7)
-    )
-
-
 def _runs(docs: DataFrame, min_words: int) -> DataFrame:
     """Shortest runs of ``min_words`` words from and back from every piece.
 
     ``hash`` stands for the whole run. ``mark`` is the smallest hash of its pieces, and ``place``
     tells where in the table that piece stands.
     """
+    # Hashed before they become rows, so that no later column repeats the work on text.
+    hashed = F.transform(
+        _pieces(F.col("text")),
+        lambda piece: F.struct(
+            F.xxhash64(F.trim(piece, F.lit(_BLANKS))).alias("hash"),
+            F.regexp_count(piece, F.lit(r"\S+")).alias("words"),
+        ),
+    )
+    # 57 bits of a piece's hash, led by six bits that put long pieces first.
+    shortness = F.shiftleft((63 - F.least("words", F.lit(63))).cast("bigint"), 57)
     pieces = (
         docs.withColumn("row", F.monotonically_increasing_id())
-        .select("row", "row_key", "doc_id", F.posexplode(_pieces(F.col("text"))).alias("at", "piece"))
-        .withColumn("words", F.regexp_count("piece", F.lit(r"\S+")))
+        .select("row", "row_key", "doc_id", F.posexplode(hashed).alias("at", "piece"))
+        .select("row", "row_key", "doc_id", "at", "piece.*")
         .where("words > 0")
-        .withColumn("piece", _piece_hash(F.col("piece"), F.col("words")))
+        .withColumn("piece", shortness.bitwiseOR(F.shiftrightunsigned("hash", 7)))
+        .drop("hash")
     )
     document = Window.partitionBy("row")
     placed = pieces.withColumn("end", F.sum("words").over(document.orderBy("at"))).withColumn(
