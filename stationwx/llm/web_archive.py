@@ -75,7 +75,9 @@ def resolve_revisits(records: DataFrame, period_seconds: int = PERIOD_SECONDS) -
     ``resolved``, ``changed`` (the validators disagree) or ``missing`` (no earlier response, or no
     address or time); in the last two cases there is no body and the headers are the revisit's
     own. Of captures at the same moment, smaller ids come first. Records of other kinds and other
-    columns are ignored.
+    columns are ignored. Repeated revisit rows each come back once. Where rows share an id though
+    they differ, revisits take the latest response found for any of them, and the response
+    captured first counts.
     """
     records = records.select(
         "record_id", "url", "captured_at", "kind", _lower_keys(F.col("headers")).alias("headers"), "body"
@@ -103,13 +105,16 @@ def resolve_revisits(records: DataFrame, period_seconds: int = PERIOD_SECONDS) -
         .agg(F.max("response").alias("newest"))
         .select("page", "period", F.last("newest", ignorenulls=True).over(before).alias("carried"))
     )
-    matches = here.join(carried, ["page", "period"]).select(
-        "record_id", F.coalesce("found", "carried")["id"].alias("response_id")
+    matches = (
+        here.join(carried, ["page", "period"])
+        .groupBy("record_id")
+        .agg(F.max(F.coalesce("found", "carried"))["id"].alias("response_id"))
     )
-    responses = records.where("kind = 'response'").select(
-        F.col("record_id").alias("response_id"),
-        F.col("headers").alias("stored_headers"),
-        F.col("body").alias("stored_body"),
+    responses = (
+        records.where("kind = 'response'")
+        .groupBy(F.col("record_id").alias("response_id"))
+        .agg(F.min_by(F.struct("headers", "body"), F.struct("captured_at", "body")).alias("stored"))
+        .select("response_id", F.col("stored.headers").alias("stored_headers"), F.col("stored.body").alias("stored_body"))
     )
     revisits = records.where("kind = 'revisit'").drop("body", "kind").join(matches, "record_id", "left")
     resolved = _matches(F.col("headers"), F.col("stored_headers"))

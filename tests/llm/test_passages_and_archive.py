@@ -250,3 +250,13 @@ def test_revisits_take_the_latest_earlier_response(spark):
             assert got["headers"] == {"etag": r[4]["ETag"], "content-length": source[4]["Content-Length"], "date": r[4]["Date"]}
         else:
             assert (got["status"], got["body"]) == ("changed", None)
+
+
+def test_repeated_records_come_back_once_each(spark):
+    start, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 9)
+    page = (1, "http://x.example/a", start, "response", {"ETag": "1"}, "body", None)
+    again = (2, "http://x.example/a", later, "revisit", {"ETag": "1"}, None, None)
+    records = spark.createDataFrame([page, page, again, again, again], RECORDS)
+    found = web_archive.resolve_revisits(records).select("record_id", "response_id", "status", "body").collect()
+    assert [tuple(r) for r in found] == [(2, 1, "resolved", "body")] * 3
+    assert web_archive.resolve_revisits(records.where("false")).count() == 0
