@@ -16,6 +16,9 @@ from stationwx.schemas import OBSERVATION_COLUMNS
 
 COORDINATES = ["Latitude", "Longitude"]
 KEY_BROADCAST_MAX_ROWS = 5_000_000
+#: Whole rows grouped by one task, which take about 200 MB.
+ROWS_PER_TASK = 500_000
+LEAST_TASKS = 8
 
 
 def both_present(a: str, b: str):
@@ -26,10 +29,13 @@ def duplicate_observations(obs: DataFrame, cols: list[str] | None = None) -> Dat
     """Station-days with two or more rows: how many, and how many differ.
 
     Rows compare on all columns with NULL equal to NULL, so ``distinct_rows > 1``
-    marks conflicting readings and ``distinct_rows == 1`` exact repeats.
+    marks conflicting readings and ``distinct_rows == 1`` exact repeats. Most rows are
+    distinct, so a task would hold nearly all of its input while grouping; rows are first
+    dealt by station-day to as many tasks as keep each one small.
     """
     cols = cols or OBSERVATION_COLUMNS
-    per_row = obs.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = max(LEAST_TASKS, obs.count() // ROWS_PER_TASK)
+    per_row = obs.repartition(tasks, "ID", "DATE").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_row.groupBy("ID", "DATE")
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
