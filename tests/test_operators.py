@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationwx.functions.columns import round_to_integer, scale_units
+from stationwx.operators import validation
 from stationwx.operators.forest import assemble_features
 from stationwx.operators.joins import enrich_with_stations
 from stationwx.operators.stats import approx_count_distinct_rows, count_distinct_rows
+from stationwx.sources import csv
 
 
 def test_tenths_divide_exactly(spark):
@@ -54,3 +56,23 @@ def test_invalid_feature_is_an_error_by_default(spark):
     with pytest.raises(Exception):
         assemble_features(df).collect()
     assert assemble_features(df, handle_invalid="skip").count() == 0
+
+
+def test_partitioned_csv_is_written_without_sorting(spark, scratch):
+    rows = spark.range(0, 100, 1, 1).selectExpr("id", "concat('p', id % 3) AS part")
+    before = spark.conf.get(csv.OPEN_FILES_CONF)
+    with csv._open_files(spark):
+        assert int(spark.conf.get(csv.OPEN_FILES_CONF)) >= 3
+    csv.write_csv(rows, f"{scratch}/parts", partition_by=["part"])
+    assert spark.conf.get(csv.OPEN_FILES_CONF) == before
+    found = csv.read_csv(spark, f"{scratch}/parts", schema="id long, part string")
+    assert found.exceptAll(rows).count() == 0 and found.count() == 100
+
+
+def test_duplicates_are_grouped_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 10)
+    rows = spark.range(200).selectExpr("concat('S', id % 150) AS ID", "date'2020-01-01' AS DATE", "id % 150 AS TMAX")
+    found = validation.duplicate_observations(rows, ["ID", "DATE", "TMAX"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(ID" in plan and ", 20)" in plan
+    assert {(r["rows"], r["distinct_rows"]) for r in found.collect()} == {(2, 1)} and found.count() == 50
