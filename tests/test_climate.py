@@ -166,3 +166,12 @@ def test_spells_equal_a_plain_loop(spark):
                 expected.append(("A", kind, run[0], run[-1], len(run), peak))
             run = []
     assert sorted(map(tuple, climate.weather_spells(_clean(spark, rows)).collect())) == sorted(expected)
+
+
+def test_anomalies_move_the_days_once(spark):
+    days = spark.range(100).selectExpr(
+        "concat('S', id % 3) AS ID", "date'2020-01-01' + int(id) AS DATE",
+        "id * 1.0 AS temp_max", "id * 0.5 AS temp_min", "int(id % 4) AS Precipitation",
+    )
+    plan = station_climate_anomalies(days)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
