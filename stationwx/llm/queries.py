@@ -91,7 +91,7 @@ def _fold(folds: int) -> Column:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under a model that learns from six folds of seven."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    scores = ngram_lm.score_texts(docs, training=docs.where(_fold(7) != 2))
+    scores = ngram_lm.score_texts(docs, training=_fold(7) != 2)
     return scores.select("doc_id", (_fold(7) == 2).alias("held_out"), *scores.columns[1:])
 
 

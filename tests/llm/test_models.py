@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stationwx.llm import ngram_lm, quality, toxicity
 from stationwx.llm.queries import document_quality, language_model_scores, toxic_documents
@@ -95,6 +96,25 @@ def test_rare_pairs_stay_in_the_model_of_a_large_corpus(documents):
     assert scores[1] > scores[2] + 2
 
 
+def test_word_sequences_are_sent_in_a_few_bytes_a_word(documents):
+    rng = random.Random(31)
+    vocabulary = sentence(rng, 2000).split()
+    docs = documents([(i, " ".join(rng.choices(vocabulary, k=500))) for i in range(400)])
+    texts = docs.selectExpr("doc_id", "text", "true AS counted", "true AS scored").coalesce(1)
+    common = np.array([ngram_lm.END, ngram_lm.NOTHING], np.uint64)
+    sent = ngram_lm._sent(ngram_lm._text_blocks(texts, common), common, parts=8)
+    size = sum(len(value) for row in sent.collect() for value in row if isinstance(value, (bytes, bytearray)))
+    assert 400 * 501 < size < 8 * 400 * 501
+
+
+def test_training_texts_may_be_chosen_by_a_condition(documents):
+    texts = ["to be or not to be", "to be is to do", "or not", None]
+    docs = documents(list(enumerate(texts * 3)))
+    chosen = ngram_lm.score_texts(docs, F.col("doc_id") % 5 != 1)
+    apart = ngram_lm.score_texts(docs, docs.where("doc_id % 5 <> 1"))
+    assert sorted(chosen.collect()) == sorted(apart.collect())
+
+
 def test_without_training_texts_every_word_is_unknown(documents):
     docs = documents([(1, "a b"), (2, None)]).select("doc_id", "text")
     found = {r["doc_id"]: r for r in ngram_lm.score_texts(docs, docs.where("false")).collect()}
