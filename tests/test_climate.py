@@ -175,3 +175,25 @@ def test_anomalies_move_the_days_once(spark):
     )
     plan = station_climate_anomalies(days)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_station_that_moves_within_a_day_counts_once(spark):
+    """Made-up stations of one region: B has two positions on the first day."""
+    day = dt.date(2020, 1, 1)
+    rows = [(station, day + dt.timedelta(d), 10.0 + d * k, 5.0, 0, 50.0 + k / 100, 8.0)
+            for k, station in enumerate("ABC") for d in (0, 1)]
+    rows += [("B", day, 10.0, 5.0, 0, 50.3, 8.0), ("far", day, 1.0, 1.0, 0, -50.0, 8.0)]
+    got = {(r.ID, (r.DATE - day).days): (r.neighbours, r.temp_max_gap)
+           for r in climate.neighbour_temperature_gaps(_clean(spark, rows)).collect()}
+    gaps = {("A", 0): 0.75, ("B", 0): 0.0, ("C", 0): -0.75, ("A", 1): -0.75, ("B", 1): 0.0, ("C", 1): 0.75}
+    assert got == {k: (2, pytest.approx(v)) for k, v in gaps.items()}
+
+
+def test_neighbours_are_added_up_where_their_date_is(spark):
+    row = ("A", dt.date(2020, 1, 1), 1.0, 1.0, 50.0, 8.0)
+    schema = "ID string, DATE date, temp_max_anomaly double, temp_min_anomaly double, Latitude double, Longitude double"
+    placed = spark.createDataFrame([row, ("B", *row[1:])], schema)
+    totals = climate._totals_nearby(placed, coordinate_pairs(placed, 75.0).drop("km"))
+    assert [(r.n, r.near_temp_max_anomaly) for r in totals.collect()] == [(2, 2.0)]
+    above = totals._jdf.queryExecution().executedPlan().toString().split("BroadcastHashJoin")[0]
+    assert "HashAggregate" in above and "Exchange" not in above
