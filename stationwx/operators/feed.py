@@ -10,15 +10,14 @@ in any order or more than once gives the same answer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationwx.operators.joins import broadcast_if_bounded
 from stationwx.schemas import ELEMENTS, FEED_COLUMNS, OBSERVATION_COLUMNS
 from stationwx.sources.fixed_width import strip_whitespace
 
-# A daily-reading source of up to this many station-days (about 60 bytes each) is broadcast.
-SOURCE_BROADCAST_MAX_ROWS = 5_000_000
 DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 WIDE_COLUMNS = ["ID", "DATE", "TMAX", "TMIN", "PRCP", "SNOW", "SNWD", "EVAP"]
@@ -119,7 +118,7 @@ def redelivered_messages(feed: DataFrame) -> DataFrame:
     return feed.groupBy("msg_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
-def merge_daily_into_observations(obs: DataFrame, daily: DataFrame) -> DataFrame:
+def merge_daily_into_observations(obs: DataFrame, daily: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Upsert wide daily readings into observations keyed by (ID, DATE).
 
     Every target row of a key present in ``daily`` takes the non-NULL source values
@@ -127,23 +126,23 @@ def merge_daily_into_observations(obs: DataFrame, daily: DataFrame) -> DataFrame
     one row without coordinates; other rows are unchanged. Repeating the merge with
     the same source changes nothing.
 
-    ``daily`` has one row per key, so target rows look their key up with a left
-    join: a broadcast join when ``daily`` is within a checked size (the usual
-    batch), otherwise a shuffle join where adaptive execution splits a station-day
-    with very many rows.
-    New keys come from an anti join against the target's distinct keys, which
-    collapse on the map side. No full outer join, which could not be split.
+    ``daily`` has one row per key. Both tables move once, and the rows of a key meet in
+    one task. ``dealt_by`` names columns of both tables that follow from the key and are kept:
+    rows with equal values there stay together, ready to be written in partitions.
     """
-    src = daily.select("ID", "DATE", *[F.col(e).alias(f"_src_{e}") for e in ELEMENTS])
-    src = broadcast_if_bounded(src, SOURCE_BROADCAST_MAX_ROWS)
-    updated = obs.join(src, ["ID", "DATE"], "left").withColumns(
-        {e: F.coalesce(F.col(f"_src_{e}"), F.col(e)) for e in ELEMENTS}
-    )
-    target_keys = obs.select("ID", "DATE").distinct()
-    added = daily.join(target_keys, ["ID", "DATE"], "left_anti").select(
-        "ID",
-        "DATE",
-        *[F.col(e) for e in ELEMENTS],
+    key = [*dealt_by, "ID", "DATE"]
+    source = daily.select(
+        *key,
+        *ELEMENTS,
         *[F.lit(None).cast("double").alias(c) for c in ("Latitude", "Longitude", "Elevation")],
+        F.lit(True).alias("_fed"),
+    )
+    rows = obs.select(*dealt_by, *OBSERVATION_COLUMNS, F.lit(False).alias("_fed")).unionByName(source)
+    if dealt_by:
+        rows = rows.repartition(*dealt_by)
+    day = Window.partitionBy(*key)
+    merged = rows.withColumns(
+        {e: F.coalesce(F.max(F.when(F.col("_fed"), F.col(e))).over(day), F.col(e)) for e in ELEMENTS}
+        | {"_known": F.min("_fed").over(day) == F.lit(False)}
     )
-    return updated.select(*OBSERVATION_COLUMNS).unionByName(added.select(*OBSERVATION_COLUMNS))
+    return merged.where("NOT (_fed AND _known)").select(*dealt_by, *OBSERVATION_COLUMNS)

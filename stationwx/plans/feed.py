@@ -21,6 +21,9 @@ from stationwx.sources.csv import read_csv, write_csv
 from stationwx.sources.partitioned import rebalanced, retire_pending, upsert_partitions
 from stationwx.sources.tables import read_table
 
+#: A month with more observations is merged and written in several shares of its stations.
+MONTH_ROWS_PER_TASK = 2_000_000
+
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reading_feed")
@@ -77,11 +80,14 @@ def merge_feed_into_stored_observations(spark: SparkSession, path: str, feed: Da
     daily = daily_wide(feed).withColumn("month", month_of()).persist()
 
     def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
-        target = old.drop("month") if old is not None else spark.createDataFrame([], OBSERVATION_SCHEMA)
-        return merge_daily_into_observations(target, new.drop("month")).withColumn("month", month_of())
+        target = old if old is not None else spark.createDataFrame([], OBSERVATION_SCHEMA)
+        months = max(1, new.select("month").distinct().count())
+        share = F.pmod(F.hash("ID"), F.lit(1 + target.count() // (months * MONTH_ROWS_PER_TASK)))
+        target, new = (df.withColumns({"month": month_of(), "share": share}) for df in (target, new))
+        return merge_daily_into_observations(target, new, ["month", "share"]).drop("share")
 
     try:
-        upsert_partitions(spark, path, daily, "month", merge)
+        upsert_partitions(spark, path, daily, "month", merge, True)
     finally:
         daily.unpersist()
 

@@ -8,7 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stationwx.operators.feed import latest_by_element, merge_latest, normalize_elements, wide_values
+from stationwx.operators.feed import (
+    latest_by_element,
+    merge_daily_into_observations,
+    merge_latest,
+    normalize_elements,
+    wide_values,
+)
 from stationwx.plans import feed
 from stationwx.plans.oracle import sql_text
 from stationwx.schemas import OBSERVATION_SCHEMA
@@ -151,3 +157,17 @@ def test_a_long_feed_comes_in_several_batches(spark, small, scratch, monkeypatch
     assert batches.count(paths[0]) == 3
     expected = duck_for(small).execute(sql_text("ingest_reading_feed")).fetchall()
     assert_same_rows(read_feed_table(spark, paths[0]), expected)
+
+
+def test_a_merge_moves_each_table_once(spark):
+    """Made-up rows: a repeated station day, one that the feed doesn't have and one that only it has."""
+    d = dt.date(2020, 1, 1)
+    place = (1.0, 2.0, 3.0)
+    rows = [("S", d, 1, 1, None, 1, None, None, *place)] * 2 + [("T", d, 2, 2, None, 2, None, None, *place)]
+    t = dt.datetime(2020, 1, 2)
+    source = _feed_rows(spark, [(1, "S", d, "TMAX", 7, None, t), (2, "U", d, "TMIN", 8, None, t)])
+    daily = wide_values(latest_by_element(source)).localCheckpoint()
+    merged = merge_daily_into_observations(spark.createDataFrame(rows, OBSERVATION_SCHEMA), daily)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.ID, r.TMAX, r.TMIN, r.Latitude) for r in merged.collect()) == [
+        ("S", 7, 1, 1.0), ("S", 7, 1, 1.0), ("T", 2, 2, 1.0), ("U", None, 8, None)]
