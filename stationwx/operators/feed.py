@@ -118,7 +118,9 @@ def redelivered_messages(feed: DataFrame) -> DataFrame:
     return feed.groupBy("msg_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
-def merge_daily_into_observations(obs: DataFrame, daily: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
+def merge_daily_into_observations(
+    obs: DataFrame, daily: DataFrame, dealt_by: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """Upsert wide daily readings into observations keyed by (ID, DATE).
 
     Every target row of a key present in ``daily`` takes the non-NULL source values
@@ -128,9 +130,10 @@ def merge_daily_into_observations(obs: DataFrame, daily: DataFrame, dealt_by: Se
 
     ``daily`` has one row per key. Both tables move once, and the rows of a key meet in
     one task. ``dealt_by`` names columns of both tables that follow from the key and are kept:
-    rows with equal values there stay together, ready to be written in partitions.
+    rows with equal values there stay together, ready to be written in partitions. Each task sorts
+    its rows, so ``tasks`` sets how many it holds; without it Spark chooses by their stored size.
     """
-    key = [*dealt_by, "ID", "DATE"]
+    key = ["ID", "DATE", *dealt_by]
     source = daily.select(
         *key,
         *ELEMENTS,
@@ -139,7 +142,7 @@ def merge_daily_into_observations(obs: DataFrame, daily: DataFrame, dealt_by: Se
     )
     rows = obs.select(*dealt_by, *OBSERVATION_COLUMNS, F.lit(False).alias("_fed")).unionByName(source)
     if dealt_by:
-        rows = rows.repartition(*dealt_by)
+        rows = rows.repartition(tasks, *dealt_by) if tasks else rows.repartition(*dealt_by)
     day = Window.partitionBy(*key)
     merged = rows.withColumns(
         {e: F.coalesce(F.max(F.when(F.col("_fed"), F.col(e))).over(day), F.col(e)) for e in ELEMENTS}

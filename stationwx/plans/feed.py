@@ -23,6 +23,8 @@ from stationwx.sources.tables import read_table
 
 #: A month with more observations is merged and written in several shares of its stations.
 MONTH_ROWS_PER_TASK = 2_000_000
+#: A merge has so many tasks that each sorts about this many rows, which take some 90 MB.
+ROWS_PER_TASK = 500_000
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +83,12 @@ def merge_feed_into_stored_observations(spark: SparkSession, path: str, feed: Da
 
     def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
         target = old if old is not None else spark.createDataFrame([], OBSERVATION_SCHEMA)
-        months = max(1, new.select("month").distinct().count())
-        share = F.pmod(F.hash("ID"), F.lit(1 + target.count() // (months * MONTH_ROWS_PER_TASK)))
-        target, new = (df.withColumns({"month": month_of(), "share": share}) for df in (target, new))
-        return merge_daily_into_observations(target, new, ["month", "share"]).drop("share")
+        months, stored = max(1, new.select("month").distinct().count()), target.count()
+        share = F.pmod(F.hash("ID"), F.lit(1 + stored // (months * MONTH_ROWS_PER_TASK)))
+        tasks = max(spark.sparkContext.defaultParallelism, (stored + new.count()) // ROWS_PER_TASK)
+        target, new = (df.withColumn("dealt", F.hash(month_of(), share)) for df in (target, new))
+        merged = merge_daily_into_observations(target, new, ["dealt"], tasks)
+        return merged.drop("dealt").withColumn("month", month_of())
 
     try:
         upsert_partitions(spark, path, daily, "month", merge, True)

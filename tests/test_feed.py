@@ -171,3 +171,35 @@ def test_a_merge_moves_each_table_once(spark):
     assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted((r.ID, r.TMAX, r.TMIN, r.Latitude) for r in merged.collect()) == [
         ("S", 7, 1, 1.0), ("S", 7, 1, 1.0), ("T", 2, 2, 1.0), ("U", None, 8, None)]
+
+
+def test_merging_tasks_hold_few_rows(spark, scratch, monkeypatch):
+    """Made-up rows: one station day in each of 60 months, all of them corrected by the feed."""
+    days = [dt.date(2000 + i // 12, 1 + i % 12, 5) for i in range(60)]
+    rows = [("S", d, 1, 1, None, 1, None, None, 1.0, 2.0, 3.0) for d in days]
+    source = _feed_rows(spark, [(i, "S", d, "TMAX", 7, None, dt.datetime(2010, 1, 1)) for i, d in enumerate(days)])
+    table, held = f"{scratch}/obs", []
+    feed.store_observations(spark.createDataFrame(rows, OBSERVATION_SCHEMA), table)
+    replace = partitioned.overwrite_partitions
+
+    def watched(df, *where):
+        held.extend(r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect())
+        replace(df, *where)
+
+    monkeypatch.setattr(partitioned, "overwrite_partitions", watched)
+    monkeypatch.setattr(feed, "ROWS_PER_TASK", 5, raising=False)
+    feed.merge_feed_into_stored_observations(spark, table, source)
+    assert sum(held) == 60 and max(held) <= 15
+    assert [r.TMAX for r in feed.read_stored_observations(spark, table).collect()] == [7] * 60
+
+
+def test_merge_keeps_rows_without_a_station_and_repeats(spark, scratch):
+    """Made-up rows: a NULL station key matches itself, and a repeated station day stays repeated."""
+    d, place = dt.date(2020, 1, 1), (1.0, 2.0, 3.0)
+    rows = [(None, d, 1, 1, None, 1, None, None, *place)] + [("S", d, 2, 2, None, 2, None, None, *place)] * 2
+    t = dt.datetime(2020, 1, 2)
+    source = _feed_rows(spark, [(1, None, d, "TMAX", 7, None, t), (2, "S", d, "TMIN", 8, None, t)])
+    feed.store_observations(spark.createDataFrame(rows, OBSERVATION_SCHEMA), f"{scratch}/obs")
+    feed.merge_feed_into_stored_observations(spark, f"{scratch}/obs", source)
+    got = [(r.ID, r.TMAX, r.TMIN) for r in feed.read_stored_observations(spark, f"{scratch}/obs").collect()]
+    assert sorted(got, key=str) == [("S", 2, 8), ("S", 2, 8), (None, 7, 1)]
