feed_arrivals_per_day: remove copies once and read the stored feed once

Symptom: Counting arrivals removed redelivered copies from the same batch again for every step, and read the stored feed twice.
Evidence: Over 2.4 million messages on 8 cores the event log showed six stages that shuffled the whole batch by message key, and two scans of the stored feed, one only to list the months of the new counts.
Fix: Copies are removed where messages are appended; key ranges and arrival days don't need it. The new counts, a few rows a day, are checkpointed and used from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 980 -> 840 s, shuffle 3.78 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.66 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 6006 -> 4657 s, shuffle 34.07 -> 28.53 GB, spill 0.00 -> 0.00 GB, read 42.75 -> 31.46 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 575 -> 575 MB; with hot keys, at 1 GB of input CPU 992 -> 812 s, shuffle 3.16 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.57 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -154,7 +154,7 @@ def upsert_partitions(
 def append_new_keys(
     spark: SparkSession, path: str, batch: DataFrame, key: str, column: str
 ) -> None:
-    """Append rows of ``batch`` whose key is not yet stored in the same partition.
+    """Append one row for each key of ``batch`` that is not yet stored in the same partition.
 
     Stored copies of a row always land in the partition of the original (the
     partition value is part of the row), so checking the touched partitions is
@@ -166,6 +166,7 @@ def append_new_keys(
     if not span:
         return
     old = existing_partitions(spark, path, column, [r[column] for r in span])
+    batch = batch.dropDuplicates([key])
     if old is None:
         new = batch
     else:

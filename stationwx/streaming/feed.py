@@ -21,7 +21,7 @@ from stationwx.operators.feed import (
     wide_values,
 )
 from stationwx.schemas import FEED_COLUMNS, FEED_SCHEMA
-from stationwx.session import new_run_dir
+from stationwx.session import checkpointed, new_run_dir
 from stationwx.sources.partitioned import append_new_keys, upsert_partitions
 from stationwx.streaming.common import parquet_stream, run_available, table_stream_path
 
@@ -52,7 +52,8 @@ def refresh_arrival_counts(spark: SparkSession, feed_path: str, counts_path: str
         return
     months = F.col("arrival_month").between(span["lo"].strftime("%Y-%m"), span["hi"].strftime("%Y-%m"))
     stored = spark.read.parquet(feed_path).where(months).join(days, "arrival_day", "left_semi")
-    fresh = arrival_counts(stored).withColumn("arrival_month", F.date_format("arrival_day", "yyyy-MM"))
+    counts = arrival_counts(stored).withColumn("arrival_month", F.date_format("arrival_day", "yyyy-MM"))
+    fresh = checkpointed(counts)  # a few rows a day, used several times below
 
     def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
         if old is None:
@@ -85,8 +86,8 @@ def ingest_feed(
         session = batch.sparkSession
         batch = batch.persist()
         try:
-            known = batch.where(is_known_element()).dropDuplicates(["msg_id"])
-            unknown = batch.where(~is_known_element() | F.col("element").isNull()).dropDuplicates(["msg_id"])
+            known = batch.where(is_known_element())
+            unknown = batch.where(~is_known_element() | F.col("element").isNull())
             append_new_keys(session, feed_path, known, "msg_id", "arrival_month")
             append_new_keys(session, quarantine_path, unknown, "msg_id", "arrival_month")
             if counts_path:

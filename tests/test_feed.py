@@ -203,3 +203,26 @@ def test_merge_keeps_rows_without_a_station_and_repeats(spark, scratch):
     feed.merge_feed_into_stored_observations(spark, f"{scratch}/obs", source)
     got = [(r.ID, r.TMAX, r.TMIN) for r in feed.read_stored_observations(spark, f"{scratch}/obs").collect()]
     assert sorted(got, key=str) == [("S", 2, 8), ("S", 2, 8), (None, 7, 1)]
+
+
+def test_arrival_counts_read_the_stored_feed_once(spark, small, scratch, monkeypatch):
+    plans, upsert = [], feed_stream.upsert_partitions
+
+    def watched(session, path, changes, *rest):
+        plans.append(changes._jdf.queryExecution().executedPlan().toString())
+        upsert(session, path, changes, *rest)
+
+    monkeypatch.setattr(feed_stream, "upsert_partitions", watched)
+    feed_stream.feed_arrivals_per_day_job(spark, small, scratch)
+    assert plans and not any("FileScan" in p for p in plans)
+
+
+def test_copies_are_appended_once(spark, scratch):
+    """Made-up rows: copies within a batch and of an earlier batch, and a row without a month."""
+    rows = [(1, "2020-01"), (1, "2020-01"), (2, "2020-02"), (3, None), (3, None)]
+    batch = spark.createDataFrame(rows, "msg_id long, arrival_month string")
+    for _ in range(2):
+        partitioned.append_new_keys(spark, f"{scratch}/t", batch.where("msg_id < 3"), "msg_id", "arrival_month")
+    assert sorted(r.msg_id for r in spark.read.parquet(f"{scratch}/t").collect()) == [1, 2]
+    partitioned.append_new_keys(spark, f"{scratch}/u", batch, "msg_id", "arrival_month")
+    assert sorted(r.msg_id for r in spark.read.parquet(f"{scratch}/u").collect()) == [1, 2, 3]
