@@ -12,6 +12,7 @@ from stationwx.plans.catalog import (
     deduplicate_station_catalog,
     parse_station_catalog,
 )
+from stationwx.plans import cleaning
 from stationwx.plans.cleaning import clean_observations_from_files_job
 from stationwx.plans.oracle import sql_text
 from stationwx.schemas import CATALOG_SCHEMA, OBSERVATION_COLUMNS
@@ -119,3 +120,23 @@ def test_cleaning_from_raw_files_equals_cleaning_the_tables(spark, odd, scratch)
     for paths in ((f"{scratch}/none", f"{scratch}/stations"), (f"{scratch}/csv", f"{scratch}/none")):
         with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
             clean_observations_from_files_job(spark, *paths, f"{scratch}/other")
+
+
+def test_raw_files_are_parsed_once(spark, scratch, monkeypatch):
+    """Made-up readings: a repeated row, one without precipitation and one of an unlisted station."""
+    row = "'ZZC00000001' ID, DATE'2020-01-01' DATE, 100 TMAX, 10 TMIN, 1 EVAP, 2 PRCP, 0 SNOW, 0 SNWD, 1D Latitude, 2D Longitude, 3D Elevation"
+    rows = [row, row, row.replace("2 PRCP", "NULL PRCP"), row.replace("'ZZC00000001'", "'ZZC00000009'")]
+    write_csv(spark.sql(" UNION ALL ".join(f"SELECT {r}" for r in rows)), f"{scratch}/csv")
+    spark.createDataFrame([(LINES[0],)], "line string").write.text(f"{scratch}/stations")
+    inputs, clean = [], cleaning.clean_observations
+
+    def watched(*tables):
+        inputs.extend(tables)
+        assert all(t.storageLevel.useDisk and not t.storageLevel.useMemory for t in tables)
+        return clean(*tables)
+
+    monkeypatch.setattr(cleaning, "clean_observations", watched)
+    got = clean_observations_from_files_job(spark, f"{scratch}/csv", f"{scratch}/stations", f"{scratch}/out")
+    assert sorted((r.ID, r.Location) for r in got.collect() if r.Location) == [("ZZC00000001", "NORTH RIDGE")] * 2
+    assert [r.ID for r in got.collect() if r.Location is None] == ["ZZC00000009"]
+    assert len(inputs) == 2 and not any(t.storageLevel.useDisk for t in inputs)
